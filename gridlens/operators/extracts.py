@@ -69,6 +69,9 @@ CURTAILMENT_COLUMNS = [
 
 
 def curtailment_rows(t: Tables, p: ReportParams, keep_ts: bool = False) -> DataFrame:
+    stored = t.stored_extract("curtailment", p)
+    if stored is not None:
+        return stored if keep_ts else stored.drop("ts")
     j = _joined_curtailment(t, window_slots(t, p))
     out = j.select(
         extract_name("plant_name").alias("plant_name"),
@@ -118,6 +121,9 @@ def extract_prices(t: Tables, p: ReportParams) -> DataFrame:
     The study window ends at 00:00 of the report month's last day, inclusive;
     ``full_last_day`` moves the end to the start of the next month.
     """
+    stored = t.stored_extract("prices", p)
+    if stored is not None:
+        return stored
     conds = []
     for name, (start, end, inclusive) in p.price_bounds().items():
         ts = F.col("ts")
@@ -149,6 +155,9 @@ def _generation_for_slots(t: Tables, slots: DataFrame) -> DataFrame:
 def extract_generation(t: Tables, p: ReportParams) -> DataFrame:
     """Generation rows (positive ids only) of both windows with plant technology
     and calendar; energy and subtype are copied unchanged."""
+    stored = t.stored_extract("generation", p)
+    if stored is not None:
+        return stored
     slots = window_slots(t, p).select("slot_id", "ts", "year", "month", "window_name")
     return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS, "window_name")
 
@@ -178,12 +187,36 @@ def generation_month_range(t: Tables, start: tuple[int, int], end: tuple[int, in
 
 def generation_month_slice(t: Tables, p: ReportParams) -> DataFrame:
     """Generation of the report month and of the same month a year earlier."""
+    stored = t.stored_extract("generation", p)
+    if stored is not None:
+        return stored.where(F.col("month") == p.month).select(*GENERATION_COLUMNS)
     slots = t.hour_slots.where(
         (F.col("month") == p.month) & F.col("year").isin(p.year, p.prior_year)
     ).select("slot_id", "ts", "year", "month")
     return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS)
 
 
+def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:
+    """Write the three window extracts of ``p`` once under ``base`` and return
+    tables whose extracts read those files.
+
+    Results built from the returned tables share one scan of each fact and no
+    longer carry the extraction lineage; on a cluster ``base`` should be the
+    shared checkpoint folder or another durable location.
+    """
+    frames = {
+        "curtailment": curtailment_rows(t, p, keep_ts=True),
+        "prices": extract_prices(t, p),
+        "generation": extract_generation(t, p),
+    }
+    out = Tables(t.spark, t.data_dir)
+    for name, df in frames.items():
+        path = f"{base.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out.extracts[name] = (p, t.spark.read.parquet(path).select(*df.columns))
+    return out
+
+
 def _window_keys(spark) -> DataFrame:
     return spark.createDataFrame(
         [(e, w) for e in EXTRACT_NAMES for w in WINDOW_NAMES], "extract string, window_name string"

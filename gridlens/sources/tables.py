@@ -76,6 +76,12 @@ class Tables:
     spark: SparkSession
     data_dir: str
     _cache: dict = field(default_factory=dict, repr=False)
+    # Stored window extracts of one report month: name -> (params, frame).
+    extracts: dict = field(default_factory=dict, repr=False)
+
+    def stored_extract(self, name: str, params) -> DataFrame | None:
+        hit = self.extracts.get(name)
+        return hit[1] if hit is not None and hit[0] == params else None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
