@@ -38,9 +38,12 @@ def slot_range(slots: DataFrame) -> tuple[int, int] | None:
     return int(row["lo"]), int(row["hi"])
 
 
-def restrict_to_slots(fact: DataFrame, slots: DataFrame) -> DataFrame:
-    """Add the calendar's slot-id range as a scan-level filter on ``fact``."""
-    rng = slot_range(slots)
+def restrict_to_slots(fact: DataFrame, slots: DataFrame, t: Tables | None = None, key=None) -> DataFrame:
+    """Add the calendar's slot-id range as a scan-level filter on ``fact``.
+
+    With ``t`` and ``key`` the range is looked up once per set of tables.
+    """
+    rng = t.memo(("slots", key), lambda: slot_range(slots)) if t is not None and key is not None else slot_range(slots)
     if rng is None:
         return fact.where(F.lit(False))
     return fact.where(F.col("slot_id").between(rng[0], rng[1]))
@@ -54,11 +57,11 @@ def window_slots(t: Tables, p: ReportParams) -> DataFrame:
     )
 
 
-def _joined_curtailment(t: Tables, slots: DataFrame) -> DataFrame:
+def _joined_curtailment(t: Tables, slots: DataFrame, key) -> DataFrame:
     versions = t.dim("curtail_versions", t.curtail_versions.select("version_id", "period"))
     plants = t.dim("plants", t.plants.select("plant_id", "plant_name"))
     cal = t.dim("hour_slots", slots)
-    fact = restrict_to_slots(t.curtailment, slots)
+    fact = restrict_to_slots(t.curtailment, slots, t, key)
     return fact.join(versions, "version_id").join(cal, "slot_id").join(plants, "plant_id")
 
 
@@ -72,7 +75,7 @@ def curtailment_rows(t: Tables, p: ReportParams, keep_ts: bool = False) -> DataF
     stored = t.stored_extract("curtailment", p)
     if stored is not None:
         return stored if keep_ts else stored.drop("ts")
-    j = _joined_curtailment(t, window_slots(t, p))
+    j = _joined_curtailment(t, window_slots(t, p), ("windows", p.year, p.month))
     out = j.select(
         extract_name("plant_name").alias("plant_name"),
         "plant_id", "slot_id",
@@ -145,10 +148,10 @@ GENERATION_COLUMNS = [
 ]
 
 
-def _generation_for_slots(t: Tables, slots: DataFrame) -> DataFrame:
+def _generation_for_slots(t: Tables, slots: DataFrame, key) -> DataFrame:
     plants = t.dim("plants", t.plants.select("plant_id", "tech"))
     cal = t.dim("hour_slots", slots)
-    fact = restrict_to_slots(t.generation.where(F.col("generation_id") > 0), slots)
+    fact = restrict_to_slots(t.generation.where(F.col("generation_id") > 0), slots, t, key)
     return fact.join(plants, "plant_id").join(cal, "slot_id")
 
 
@@ -159,7 +162,9 @@ def extract_generation(t: Tables, p: ReportParams) -> DataFrame:
     if stored is not None:
         return stored
     slots = window_slots(t, p).select("slot_id", "ts", "year", "month", "window_name")
-    return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS, "window_name")
+    return _generation_for_slots(t, slots, ("windows", p.year, p.month)).select(
+        *GENERATION_COLUMNS, "window_name"
+    )
 
 
 def extract_baseline(t: Tables, year: int = 2022, month: int | None = None) -> DataFrame:
@@ -168,7 +173,7 @@ def extract_baseline(t: Tables, year: int = 2022, month: int | None = None) -> D
     if month is not None:
         cond = cond & (F.col("month") == month)
     slots = t.hour_slots.where(cond).select("slot_id", "ts", "year", "month")
-    return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS)
+    return _generation_for_slots(t, slots, ("baseline", year, month)).select(*GENERATION_COLUMNS)
 
 
 def generation_month_range(t: Tables, start: tuple[int, int], end: tuple[int, int]) -> DataFrame:
@@ -182,7 +187,7 @@ def generation_month_range(t: Tables, start: tuple[int, int], end: tuple[int, in
     after_start = (y > start[0]) | ((y == start[0]) & (m >= start[1]))
     before_end = (y < end[0]) | ((y == end[0]) & (m <= end[1]))
     slots = t.hour_slots.where(after_start & before_end).select("slot_id", "ts", "year", "month")
-    return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS)
+    return _generation_for_slots(t, slots, ("range", start, end)).select(*GENERATION_COLUMNS)
 
 
 def generation_month_slice(t: Tables, p: ReportParams) -> DataFrame:
@@ -193,7 +198,7 @@ def generation_month_slice(t: Tables, p: ReportParams) -> DataFrame:
     slots = t.hour_slots.where(
         (F.col("month") == p.month) & F.col("year").isin(p.year, p.prior_year)
     ).select("slot_id", "ts", "year", "month")
-    return _generation_for_slots(t, slots).select(*GENERATION_COLUMNS)
+    return _generation_for_slots(t, slots, ("slice", p.year, p.month)).select(*GENERATION_COLUMNS)
 
 
 def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:

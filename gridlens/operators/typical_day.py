@@ -41,14 +41,16 @@ CELL_DECIMAL = "decimal(30,6)"
 RANK_DECIMALS = 9
 
 
-def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None) -> DataFrame:
+def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None,
+               slots: DataFrame | None = None, key=None) -> DataFrame:
     """Generation rows usable for the typical day, with calendar and time of day.
 
     Positive ids, joined to plants and calendar, with energy, technology and
     subtype present; labels are stripped of surrounding Unicode whitespace.
     ``months`` limits the rows to some (year, month) pairs; None keeps all.
+    ``slots`` narrows the calendar further (``key`` names it for reuse).
     """
-    slots = t.hour_slots
+    slots = t.hour_slots if slots is None else slots
     if months is not None:
         cond = F.lit(False)
         for y, m in months:
@@ -58,7 +60,7 @@ def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None) -> DataFr
     plants = t.dim("plants", t.plants.select("plant_id", "tech"))
     fact = t.generation.where(F.col("generation_id") > 0)
     if months is not None:
-        fact = restrict_to_slots(fact, slots)
+        fact = restrict_to_slots(fact, slots, t, key or ("months", tuple(months)))
     rows = fact.join(plants, "plant_id").join(t.dim("hour_slots", slots), "slot_id")
     return rows.where(
         F.col("energy").isNotNull() & F.col("tech").isNotNull() & F.col("subtech").isNotNull()
@@ -79,6 +81,46 @@ def cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def by_month(c: DataFrame) -> DataFrame:
+    """Cells gathered by month.
+
+    A month's cells are bounded by its days (at most 31) times its observed
+    features, whatever the size of the fact table, so one task holds them
+    easily.  Every later window and aggregate is keyed by month plus other
+    columns, which this partitioning already satisfies, so no further shuffle
+    is planned.
+    """
+    n = int(c.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return c.repartition(n, *MONTH)
+
+
+def _with_feature_stats(c: DataFrame) -> DataFrame:
+    """Cells (partitioned by month) with their feature's statistics attached."""
+    wm = Window.partitionBy(*MONTH)
+    wf = Window.partitionBy(*MONTH, *FEATURE)
+    x = F.col("x").cast("double")
+    c = c.withColumns({
+        "day_no": F.dense_rank().over(wm.orderBy("date")),
+        "feature_no": F.dense_rank().over(wm.orderBy(*FEATURE)),
+        "n": F.count("*").over(wf),
+        "s1": F.sum("x").over(wf),
+        "lo": F.min("x").over(wf),
+        "hi": F.max("x").over(wf),
+        "first_of_feature": F.row_number().over(wf.orderBy("date")) == 1,
+    })
+    c = c.withColumns({"days": F.max("day_no").over(wm), "features": F.max("feature_no").over(wm)})
+    c = c.withColumn("mean", F.col("s1").cast("double") / F.col("days"))
+    c = c.withColumn("ss", F.sum((x - F.col("mean")) ** 2).over(wf))
+    full = F.col("n") == F.col("days")
+    constant = (full & (F.col("lo") == F.col("hi"))) | (~full & (F.col("lo") == 0) & (F.col("hi") == 0))
+    var = (F.col("ss") + (F.col("days") - F.col("n")) * F.col("mean") ** 2) / F.col("days")
+    c = c.withColumn("std", F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var)))
+    c = c.withColumn("s", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
+    return c.withColumn(
+        "missing_term", F.when(full, F.lit(0.0)).otherwise((F.col("mean") / F.col("s")) ** 2)
+    )
+
+
 def feature_stats(c: DataFrame) -> DataFrame:
     """Mean, population deviation and standardising divisor of every feature.
 
@@ -86,51 +128,22 @@ def feature_stats(c: DataFrame) -> DataFrame:
     ``missing_term`` ((mean/s)**2 for features missing on some day, else 0),
     ``days`` and ``features`` of the month.
     """
-    per_month = c.groupBy(*MONTH).agg(
-        F.countDistinct("date").alias("days"),
-        F.countDistinct(*FEATURE).alias("features"),
-    )
-    first = c.groupBy(*MONTH, *FEATURE).agg(
-        F.sum("x").alias("s1"),
-        F.count("*").alias("n"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    ).join(per_month, MONTH)
-    first = first.withColumn("mean", F.col("s1").cast("double") / F.col("days"))
-    dev = (
-        c.join(first.select(*MONTH, *FEATURE, "mean"), [*MONTH, *FEATURE])
-        .groupBy(*MONTH, *FEATURE)
-        .agg(F.sum((F.col("x").cast("double") - F.col("mean")) ** 2).alias("ss"))
-    )
-    st = first.join(dev, [*MONTH, *FEATURE])
-    full = F.col("n") == F.col("days")
-    constant = (full & (F.col("lo") == F.col("hi"))) | (~full & (F.col("lo") == 0) & (F.col("hi") == 0))
-    var = (F.col("ss") + (F.col("days") - F.col("n")) * F.col("mean") ** 2) / F.col("days")
-    std = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(var))
-    st = st.withColumn("std", std).withColumn("s", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
-    return st.select(
-        *MONTH, *FEATURE, "mean", "std", "s",
-        F.when(full, F.lit(0.0)).otherwise((F.col("mean") / F.col("s")) ** 2).alias("missing_term"),
-        "days", "features",
+    return _with_feature_stats(by_month(c)).where("first_of_feature").select(
+        *MONTH, *FEATURE, "mean", "std", "s", "missing_term", "days", "features"
     )
 
 
-def day_distances(c: DataFrame, st: DataFrame | None = None) -> DataFrame:
+def day_distances(c: DataFrame) -> DataFrame:
     """Distance of every observed day from its month's mean curve, with rank."""
-    st = feature_stats(c) if st is None else st
-    z2 = (F.col("x").cast("double") - F.col("mean")) / F.col("s")
-    per_day = (
-        c.join(st, [*MONTH, *FEATURE])
-        .groupBy(*MONTH, "date")
-        .agg(F.sum(z2 * z2 - F.col("missing_term")).alias("corr"))
-    )
-    month_terms = st.groupBy(*MONTH).agg(
-        F.sum("missing_term").alias("absent"), F.max("features").alias("features"),
-        F.max("days").alias("days"),
-    )
-    d = per_day.join(month_terms, MONTH).withColumn(
-        "distance", (F.col("absent") + F.col("corr")) / F.col("features")
-    )
+    st = _with_feature_stats(by_month(c))
+    z = (F.col("x").cast("double") - F.col("mean")) / F.col("s")
+    st = st.withColumn("absent", F.sum(F.when(F.col("first_of_feature"), F.col("missing_term"))).over(
+        Window.partitionBy(*MONTH)
+    ))
+    d = st.groupBy(*MONTH, "date").agg(
+        F.sum(z * z - F.col("missing_term")).alias("corr"),
+        F.max("absent").alias("absent"), F.max("features").alias("features"), F.max("days").alias("days"),
+    ).withColumn("distance", (F.col("absent") + F.col("corr")) / F.col("features"))
     w = Window.partitionBy(*MONTH).orderBy(F.round("distance", RANK_DECIMALS), "date")
     return d.withColumn("rank", F.row_number().over(w).cast("int")).select(
         *MONTH, "date", "distance", "rank", "days", "features"
@@ -195,29 +208,45 @@ def _which_months(t: Tables, p: ReportParams) -> DataFrame:
     )
 
 
-def _typical_pairs(t: Tables, p: ReportParams):
-    months = [(p.year, p.month), (p.baseline_year, p.month)]
-    rows = valid_rows(t, months)
-    best = day_distances(cells(rows)).where(F.col("rank") == 1)
-    keyed = _which_months(t, p).join(best, MONTH, "left")
-    return rows, keyed
-
-
 def typical_date(t: Tables, p: ReportParams) -> DataFrame:
-    """Typical date and distance of the report month and of the baseline month."""
-    _, keyed = _typical_pairs(t, p)
-    return keyed.select("which", "date", "distance")
+    """Typical date and distance of the report month and of the baseline month,
+    both scored in one pass; a month without valid rows gets nulls."""
+    stored = t.stored_extract("typical_date", p)
+    if stored is not None:
+        return stored
+    months = [(p.year, p.month), (p.baseline_year, p.month)]
+    best = day_distances(cells(valid_rows(t, months))).where(F.col("rank") == 1)
+    return _which_months(t, p).join(best, MONTH, "left").select("which", "date", "distance")
 
 
 def typical_day(t: Tables, p: ReportParams) -> DataFrame:
-    """All valid generation rows of each month's typical date."""
-    rows, keyed = _typical_pairs(t, p)
-    picked = F.broadcast(keyed.where(F.col("date").isNotNull()).select("which", *MONTH, "date"))
-    return rows.join(picked, [*MONTH, "date"]).select(
+    """All valid generation rows of each month's typical date.
+
+    The (at most two) typical dates are looked up first; the rows are then
+    read from the calendar slots of those dates only, so the second pass over
+    generation touches two days instead of two months.
+    """
+    stored = t.stored_extract("typical_day", p)
+    if stored is not None:
+        return stored
+    picked = typical_date(t, p).where(F.col("date").isNotNull()).collect()
+    if not picked:
+        return t.spark.createDataFrame([], TYPICAL_DAY_SCHEMA)
+    days = [(r["date"].year, r["date"].month) for r in picked]
+    dates = t.spark.createDataFrame([(r["which"], r["date"]) for r in picked], "which string, date date")
+    slots = t.hour_slots.where(F.to_date("ts").isin([r["date"] for r in picked]))
+    rows = valid_rows(t, sorted(set(days)), slots=slots, key=("dates", tuple(r["date"] for r in picked)))
+    return rows.join(F.broadcast(dates), "date").select(
         "which", "generation_id", "plant_id", "ts", "hour_decimal", "tech", "subtech", "energy"
     )
 
 
+TYPICAL_DAY_SCHEMA = (
+    "which string, generation_id bigint, plant_id bigint, ts timestamp_ntz, hour_decimal double, "
+    "tech string, subtech string, energy double"
+)
+
+
 def typical_day_by_month(t: Tables) -> DataFrame:
     """Typical date of every month of the generation history, in one pass."""
     d = day_distances(cells(valid_rows(t)))
@@ -257,39 +286,39 @@ def technology_category(t: Tables) -> DataFrame:
     return pairs.withColumn("category", category("tech", "subtech"))
 
 
-def technology_profile(t: Tables, p: ReportParams) -> DataFrame:
-    """Energy by time of day and category on each typical date, zero-filled,
-    with the report's category order (known categories 1-7, others after them
-    in text order)."""
-    rows = typical_day(t, p).withColumn("category", category("tech", "subtech"))
-    sums = rows.groupBy("which", "hour_decimal", "category").agg(F.sum("energy").alias("energy"))
-    cats = sums.groupBy("which").agg(F.collect_set("category").alias("cats"))
-    hours = sums.select("which", "hour_decimal").distinct()
-    grid = hours.join(cats, "which").select("which", "hour_decimal", F.explode("cats").alias("category"))
-    prof = grid.join(sums, ["which", "hour_decimal", "category"], "left").withColumn(
-        "energy", F.coalesce("energy", F.lit(0.0))
-    )
-    known = category_order(F.col("category"))
-    others = (
-        sums.select("which", "category").distinct()
-        .where(~F.col("category").isin(CATEGORY_ORDER))
-        .withColumn(
-            "other_pos",
-            F.dense_rank().over(Window.partitionBy("which").orderBy("category")) + len(CATEGORY_ORDER),
-        )
+def profile_from_rows(rows: DataFrame) -> DataFrame:
+    """Energy by (which, time of day, category), zero-filled over the times and
+    categories present for each ``which``, with the report's category order:
+    known categories 1-7, then the others from 8 in text order."""
+    sums = rows.withColumn("category", category("tech", "subtech")).groupBy(
+        "which", "hour_decimal", "category"
+    ).agg(F.sum("energy").alias("energy"))
+    known = F.array(*[F.lit(c) for c in CATEGORY_ORDER])
+    meta = sums.groupBy("which").agg(
+        F.collect_set("hour_decimal").alias("hours"), F.collect_set("category").alias("cats")
+    ).withColumn("others", F.array_sort(F.array_except("cats", known)))
+    grid = meta.select(
+        "which", F.explode("hours").alias("hour_decimal"), "cats", "others"
+    ).select("which", "hour_decimal", F.explode("cats").alias("category"), "others")
+    order = F.coalesce(
+        category_order(F.col("category")),
+        F.array_position("others", F.col("category")).cast("int") + len(CATEGORY_ORDER),
     )
-    return prof.join(others, ["which", "category"], "left").select(
-        "which", "hour_decimal", "category",
-        F.coalesce(known, F.col("other_pos")).cast("int").alias("category_order"),
-        "energy",
+    return grid.join(sums, ["which", "hour_decimal", "category"], "left").select(
+        "which", "hour_decimal", "category", order.cast("int").alias("category_order"),
+        F.coalesce("energy", F.lit(0.0)).alias("energy"),
     )
 
 
+def technology_profile(t: Tables, p: ReportParams) -> DataFrame:
+    """Energy by time of day and category on each typical date."""
+    return profile_from_rows(typical_day(t, p))
+
+
 def profile_sufficiency(t: Tables, p: ReportParams) -> DataFrame:
     """Whether each typical-day profile has more than one time point and a
     signed total away from 0."""
-    prof = technology_profile(t, p)
-    agg = prof.groupBy("which").agg(
+    agg = typical_day(t, p).groupBy("which").agg(
         F.countDistinct("hour_decimal").alias("hours"), F.sum("energy").alias("total")
     )
     return _which_months(t, p).select("which").join(agg, "which", "left").select(
@@ -307,24 +336,26 @@ def signed_profile_stack(t: Tables, p: ReportParams) -> DataFrame:
     categories stack in report order: ``base`` sums the earlier parts.
     """
     prof = technology_profile(t, p)
-    sides = prof.groupBy("which", "category").agg(
-        (F.max("energy") > 0).alias("pos"), (F.min("energy") < 0).alias("neg")
-    )
-    j = prof.join(sides, ["which", "category"])
-    pos = j.where("pos").select(
-        "which", "hour_decimal", F.lit("positive").alias("side"), "category", "category_order",
-        F.greatest("energy", F.lit(0.0)).alias("part"),
+    per_cat = Window.partitionBy("which", "category")
+    j = prof.withColumns({
+        "pos": F.max("energy").over(per_cat) > 0,
+        "neg": F.min("energy").over(per_cat) < 0,
+    })
+    sides = F.array(
+        F.when(F.col("pos"), F.struct(F.lit("positive").alias("side"), F.greatest("energy", F.lit(0.0)).alias("part"))),
+        F.when(F.col("neg"), F.struct(F.lit("negative").alias("side"), F.least("energy", F.lit(0.0)).alias("part"))),
     )
-    neg = j.where("neg").select(
-        "which", "hour_decimal", F.lit("negative").alias("side"), "category", "category_order",
-        F.least("energy", F.lit(0.0)).alias("part"),
+    bands = j.select(
+        "which", "hour_decimal", "category", "category_order", F.explode(sides).alias("b")
+    ).where(F.col("b").isNotNull()).select(
+        "which", "hour_decimal", "category", "category_order", "b.side", "b.part"
     )
     w = (
         Window.partitionBy("which", "hour_decimal", "side")
         .orderBy("category_order", "category")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    stacked = pos.unionByName(neg).withColumn("base", F.coalesce(F.sum("part").over(w), F.lit(0.0)))
+    stacked = bands.withColumn("base", F.coalesce(F.sum("part").over(w), F.lit(0.0)))
     return stacked.select(
         "which", "hour_decimal", "side", "category", "base", (F.col("base") + F.col("part")).alias("top")
     )

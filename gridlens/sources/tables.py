@@ -90,16 +90,36 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def is_small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+        """Whether the whole table has at most ``max_rows`` rows (checked once)."""
+        key = ("small", name, max_rows)
+        if key not in self._cache:
+            self._cache[key] = getattr(self, name).limit(max_rows + 1).count() <= max_rows
+        return self._cache[key]
+
     def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """A dimension (optionally pre-filtered) ready to join, broadcast if small."""
-        key = ("dim", name) if df is None else None
-        if key is not None and key in self._cache:
-            return self._cache[key]
-        out = bounded_broadcast(getattr(self, name) if df is None else df)
-        if key is not None:
-            self._cache[key] = out
-        return out
+        """A dimension, or a filtered part of it, ready to join.
+
+        It is broadcast when the whole table passed the size check, which
+        bounds any filtered part of it too; otherwise the join shuffles.
+        """
+        base = getattr(self, name) if df is None else df
+        return F.broadcast(base) if self.is_small(name) else base
+
+    def memo(self, key, compute):
+        """Value of ``compute()`` kept for the life of these tables."""
+        if key not in self._cache:
+            self._cache[key] = compute()
+        return self._cache[key]
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
+
+
+def tables_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:
+    """Tables backed by given frames (for example rows built in memory)."""
+    t = Tables(spark, "")
+    for name, df in frames.items():
+        t._cache[name] = typed(df, SCHEMAS[name])
+    return t
