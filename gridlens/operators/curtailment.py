@@ -16,6 +16,7 @@ from ..functions.text import headline_name, title_case
 from ..params import STUDY, ReportParams
 from ..sources.tables import Tables
 from .extracts import DROP_ZERO_CURTAILMENT_SQL, drop_zero_curtailment
+from .quantiles import exact_quantiles
 
 
 def _sum0(c: str) -> F.Column:
@@ -107,9 +108,9 @@ def curtailment_distribution(t: Tables, p: ReportParams) -> DataFrame:
     Quartiles interpolate linearly between order statistics; whiskers are the
     most extreme values inside the 1.5 IQR fences (never inside the box) and
     values beyond them count as outliers.  Rows are first collapsed to
-    (period, value, copies), which Spark pre-aggregates in every task, so the
-    exact quantile step holds one entry per distinct value of a period rather
-    than one per row.
+    (period, value, copies), which Spark pre-aggregates in every task; the
+    quartiles come from order statistics found without gathering a period in
+    one task, so one period holding most rows still spreads over the cluster.
     """
     vals = (
         clean_study(t, p)
@@ -117,12 +118,9 @@ def curtailment_distribution(t: Tables, p: ReportParams) -> DataFrame:
         .select(_period_label().alias("period"), F.col("curtailed").alias("v"))
     )
     freq = vals.groupBy("period", "v").agg(F.count("*").alias("n"))
-    quart = freq.groupBy("period").agg(
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q")
-    ).select(
-        "period",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = exact_quantiles(freq, "period", "v", "n", {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn(
+        "iqr", F.col("q3") - F.col("q1")
+    )
     fenced = freq.join(F.broadcast(quart), "period").withColumns(
         {"lo": F.col("q1") - 1.5 * F.col("iqr"), "hi": F.col("q3") + 1.5 * F.col("iqr")}
     )
