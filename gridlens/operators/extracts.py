@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_label, quarter_label
 from ..functions.text import clean_name, extract_name, extract_tech, strip_unicode
 from ..params import COMPARISON, STUDY, ReportParams, month_range_check
+from ..session import run_concurrently
 from ..sources.tables import Tables
 
 EXTRACT_NAMES = ("curtailment", "prices", "generation")
@@ -214,11 +215,15 @@ def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:
         "prices": extract_prices(t, p),
         "generation": extract_generation(t, p),
     }
+    paths = {name: f"{base.rstrip('/')}/{name}" for name in frames}
+
+    def writer(name: str):
+        return lambda: frames[name].write.mode("overwrite").parquet(paths[name])
+
+    run_concurrently({name: writer(name) for name in frames})
     out = Tables(t.spark, t.data_dir)
     for name, df in frames.items():
-        path = f"{base.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out.extracts[name] = (p, t.spark.read.parquet(path).select(*df.columns))
+        out.extracts[name] = (p, t.spark.read.parquet(paths[name]).select(*df.columns))
     return out
 
 

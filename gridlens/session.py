@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -58,4 +60,18 @@ def local_dir(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "RECOMMENDED_CONF", "os"]
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several threads at once.
+
+    Each task submits its own jobs; the scheduler interleaves their stages, so
+    many small result writes keep every executor busy instead of waiting for
+    one another.  Results come back by name; the first failure is raised.
+    """
+    if len(tasks) <= 1 or max_parallel <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "RECOMMENDED_CONF", "run_concurrently", "os"]

@@ -9,12 +9,15 @@ of its target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import extracts as E
 from ..params import ReportParams
+from ..session import run_concurrently
 from ..sources.tables import Tables
 from .csv_extracts import read_csv, write_csv
 
@@ -98,18 +101,25 @@ def read_snapshot(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_csv(spark, f"{base.rstrip('/')}/{name}", schema)
 
 
-def export_results(results: dict[str, DataFrame], base: str) -> DataFrame:
+def export_results(results: dict[str, DataFrame], base: str, max_parallel: int = 8) -> DataFrame:
     """Write named result datasets as Parquet under ``base`` (no row index),
-    replacing earlier ones, and return the rows written per dataset."""
-    spark = None
-    counts = []
-    for name, df in results.items():
-        path = f"{base.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        spark = df.sparkSession
-        counts.append(spark.read.parquet(path).groupBy().count().select(
+    replacing earlier ones, and return the rows written per dataset.
+
+    The datasets are independent, so up to ``max_parallel`` writes run at once.
+    """
+    paths = {name: f"{base.rstrip('/')}/{name}" for name in results}
+
+    def writer(name: str) -> Callable[[], None]:
+        return lambda: results[name].write.mode("overwrite").parquet(paths[name])
+
+    run_concurrently({name: writer(name) for name in results}, max_parallel)
+    spark = next(iter(results.values())).sparkSession
+    counts = [
+        spark.read.parquet(path).groupBy().count().select(
             F.lit(name).alias("dataset"), F.col("count").cast("bigint").alias("rows")
-        ))
+        )
+        for name, path in paths.items()
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
