@@ -44,7 +44,10 @@ def restrict_to_slots(fact: DataFrame, slots: DataFrame, t: Tables | None = None
 
     With ``t`` and ``key`` the range is looked up once per set of tables.
     """
-    rng = t.memo(("slots", key), lambda: slot_range(slots)) if t is not None and key is not None else slot_range(slots)
+    if t is not None and key is not None:
+        rng = t.memo(("slots", key), lambda: slot_range(slots), ("hour_slots",))
+    else:
+        rng = slot_range(slots)
     if rng is None:
         return fact.where(F.lit(False))
     return fact.where(F.col("slot_id").between(rng[0], rng[1]))
@@ -221,7 +224,7 @@ def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:
         return lambda: frames[name].write.mode("overwrite").parquet(paths[name])
 
     run_concurrently({name: writer(name) for name in frames})
-    out = Tables(t.spark, t.data_dir)
+    out = Tables(t.spark, t.data_dir, t.infer_schema)
     for name, df in frames.items():
         out.extracts[name] = (p, t.spark.read.parquet(paths[name]).select(*df.columns))
     return out
