@@ -202,21 +202,28 @@ def day_typicality(t: Tables, year: int, month: int) -> DataFrame:
 
 
 def _which_months(t: Tables, p: ReportParams) -> DataFrame:
-    return t.spark.createDataFrame(
+    return t.memo(("which_months", p.year, p.month, p.baseline_year), lambda: t.spark.createDataFrame(
         [("report", p.year, p.month), ("baseline", p.baseline_year, p.month)],
         "which string, year int, month int",
-    )
+    ))
 
 
 def typical_date(t: Tables, p: ReportParams) -> DataFrame:
     """Typical date and distance of the report month and of the baseline month,
-    both scored in one pass; a month without valid rows gets nulls."""
+    both scored in one pass; a month without valid rows gets nulls.
+
+    The plan is built once for these tables, so every result that uses it
+    shares one plan (and, within one query, one computation)."""
     stored = t.stored_extract("typical_date", p)
     if stored is not None:
         return stored
-    months = [(p.year, p.month), (p.baseline_year, p.month)]
-    best = day_distances(cells(valid_rows(t, months))).where(F.col("rank") == 1)
-    return _which_months(t, p).join(best, MONTH, "left").select("which", "date", "distance")
+
+    def build() -> DataFrame:
+        months = [(p.year, p.month), (p.baseline_year, p.month)]
+        best = day_distances(cells(valid_rows(t, months))).where(F.col("rank") == 1)
+        return _which_months(t, p).join(best, MONTH, "left").select("which", "date", "distance")
+
+    return t.memo(("typical_date", p.year, p.month, p.baseline_year), build)
 
 
 def typical_day(t: Tables, p: ReportParams) -> DataFrame:
@@ -229,7 +236,12 @@ def typical_day(t: Tables, p: ReportParams) -> DataFrame:
     stored = t.stored_extract("typical_day", p)
     if stored is not None:
         return stored
-    picked = typical_date(t, p).where(F.col("date").isNotNull()).collect()
+    # The (at most two) picked dates are found once for these tables; every
+    # profile built from them reuses the same pick.
+    picked = t.memo(
+        ("typical_dates", p.year, p.month, p.baseline_year),
+        lambda: typical_date(t, p).where(F.col("date").isNotNull()).collect(),
+    )
     if not picked:
         return t.spark.createDataFrame([], TYPICAL_DAY_SCHEMA)
     days = [(r["date"].year, r["date"].month) for r in picked]
