@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import run_concurrently
 from ..sources.tables import Tables
 
 # Fields a row must have for each input table to be of use.
@@ -38,7 +39,7 @@ def quality_counts(t: Tables, required: dict[str, list[str]] = REQUIRED) -> Data
     Each table is scanned once by a single aggregate that reads only its
     required columns.
     """
-    out = []
+    counts = {}
     for name, cols in required.items():
         raw = t.spark.read.parquet(f"{t.data_dir.rstrip('/')}/{name}.parquet")
         missing = [c for c in cols if c not in raw.columns]
@@ -47,7 +48,12 @@ def quality_counts(t: Tables, required: dict[str, list[str]] = REQUIRED) -> Data
         valid = F.lit(True)
         for c in cols:
             valid = valid & _present(raw, c)
-        row = raw.agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid_rows")).first()
+        counts[name] = raw.agg(F.count("*").alias("rows"), F.count_if(valid).alias("valid_rows"))
+    # The tables are independent, so their scans run at the same time.
+    rows = run_concurrently({name: df.first for name, df in counts.items()})
+    out = []
+    for name in required:
+        row = rows[name]
         if row["rows"] == 0:
             raise InputError(f"table {name} is empty")
         if row["valid_rows"] == 0:
