@@ -81,8 +81,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 # Facts about stored tables that each cost a Spark job to learn (dimension
 # sizes, calendar slot ranges), shared by every Tables object of the process.
-# Keys hold the tables' file lists, so a rewritten or appended table is looked
-# at again.
+# Keys hold the tables' file lists, so a table that Spark writes again (new
+# part files) or appends to is looked at again; a file replaced in place
+# under the same name is not, and needs a new process or load_tables over
+# another path.
 _LOOKUPS: dict = {}
 
 
