@@ -21,7 +21,7 @@ from .curtailment import quarter_comparison
 from .extracts import (
     DROP_ZERO_CURTAILMENT_SQL,
     EXTRACT_GENERATION_SQL,
-    drop_zero_curtailment,
+    curtailment_month_slice,
     extract_generation,
     generation_month_slice,
 )
@@ -38,8 +38,7 @@ def energy_balance(t: Tables, p: ReportParams, preaggregate: bool = False) -> Da
     """
     gen = generation_month_slice(t, p).select("plant_id", "slot_id", "ts", "energy", "tech")
     cur = (
-        drop_zero_curtailment(t, p)
-        .where((F.col("month") == p.month) & F.col("year").isin(p.year, p.prior_year))
+        curtailment_month_slice(t, p)
         .groupBy("plant_id", "slot_id")
         .agg(F.count("*").alias("copies"), F.sum("curtailed").alias("curtailed"))
     )

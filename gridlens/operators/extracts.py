@@ -80,14 +80,35 @@ def curtailment_rows(t: Tables, p: ReportParams, keep_ts: bool = False) -> DataF
     if stored is not None:
         return stored if keep_ts else stored.drop("ts")
     j = _joined_curtailment(t, window_slots(t, p), ("windows", p.year, p.month))
-    out = j.select(
+    return _curtailment_columns(j, keep_ts)
+
+
+def _curtailment_columns(j: DataFrame, keep_ts: bool = False) -> DataFrame:
+    return j.select(
         extract_name("plant_name").alias("plant_name"),
         "plant_id", "slot_id",
         extract_tech("tech").alias("tech"),
         "period", "quarter_hour", "day", "hour", "minute", "year", "month", "curtailed",
         "window_name", *(["ts"] if keep_ts else []),
     )
-    return out
+
+
+def curtailment_month_slice(t: Tables, p: ReportParams) -> DataFrame:
+    """Cleaned curtailment rows of the report month and of the same month a
+    year earlier: the rows of :func:`drop_zero_curtailment` in those months.
+
+    Each month is read with its own slot-id range pushed to the curtailment
+    scan, so two months are read instead of both whole windows.
+    """
+    in_slice = (F.col("month") == p.month) & F.col("year").isin(p.year, p.prior_year)
+    stored = t.stored_extract("curtailment", p)
+    if stored is not None:
+        return clean_curtailment(stored.drop("ts")).where(in_slice)
+    parts = []
+    for year in (p.prior_year, p.year):
+        slots = window_slots(t, p).where((F.col("year") == year) & (F.col("month") == p.month))
+        parts.append(_curtailment_columns(_joined_curtailment(t, slots, ("month", year, p.month))))
+    return clean_curtailment(parts[0].unionByName(parts[1]))
 
 
 def extract_curtailment(t: Tables, p: ReportParams) -> DataFrame:

@@ -1,6 +1,8 @@
 """Plan shape: filters reach the Parquet scan, scans read only the needed
 columns, dimensions are broadcast, and no Python function runs per row."""
 
+import re
+
 import pytest
 
 from gridlens.operators import balance as B
@@ -54,6 +56,20 @@ def test_balance_joins_once_per_key_without_pairs(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_balance_reads_two_months_of_curtailment(spark, sf001):
+    t = load_tables(spark, sf001)
+    text = plan(B.energy_balance(t, p))
+    scans = [line for line in text.splitlines()
+             if "FileScan" in line and "ReadSchema: struct<plant_id:bigint,slot_id:bigint,version_id" in line]
+    assert len(scans) == 2
+    # Each scan's slot range covers one month, well short of a whole window.
+    month_slots = t.hour_slots.where(f"year = {p.year} and month = {p.month}").count()
+    for line in scans:
+        lo = int(re.search(r"GreaterThanOrEqual\(slot_id,(\d+)\)", line).group(1))
+        hi = int(re.search(r"LessThanOrEqual\(slot_id,(\d+)\)", line).group(1))
+        assert hi - lo < 2 * month_slots
+
+
 @pytest.mark.parametrize("build", [
     lambda t: P.solar_spread(t, p), lambda t: B.energy_balance(t, p), lambda t: C.curtailment_distribution(t, p),
     lambda t: T.typical_date(t, p), lambda t: T.typical_day_by_month(t), lambda t: R.report_kpi_values(t, p),
