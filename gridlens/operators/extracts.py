@@ -216,14 +216,21 @@ def generation_month_range(t: Tables, start: tuple[int, int], end: tuple[int, in
 
 
 def generation_month_slice(t: Tables, p: ReportParams) -> DataFrame:
-    """Generation of the report month and of the same month a year earlier."""
+    """Generation of the report month and of the same month a year earlier.
+
+    Each month is read with its own slot-id range pushed to the generation
+    scan, so the eleven months between them are not read.
+    """
     stored = t.stored_extract("generation", p)
     if stored is not None:
         return stored.where(F.col("month") == p.month).select(*GENERATION_COLUMNS)
-    slots = t.hour_slots.where(
-        (F.col("month") == p.month) & F.col("year").isin(p.year, p.prior_year)
-    ).select("slot_id", "ts", "year", "month")
-    return _generation_for_slots(t, slots, ("slice", p.year, p.month)).select(*GENERATION_COLUMNS)
+    parts = []
+    for year in (p.prior_year, p.year):
+        slots = t.hour_slots.where((F.col("month") == p.month) & (F.col("year") == year)).select(
+            "slot_id", "ts", "year", "month"
+        )
+        parts.append(_generation_for_slots(t, slots, ("month", year, p.month)).select(*GENERATION_COLUMNS))
+    return parts[0].unionByName(parts[1])
 
 
 def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:

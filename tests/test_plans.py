@@ -56,11 +56,12 @@ def test_balance_joins_once_per_key_without_pairs(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_balance_reads_two_months_of_curtailment(spark, sf001):
+@pytest.mark.parametrize("schema", ["struct<plant_id:bigint,slot_id:bigint,version_id",
+                                    "struct<generation_id:bigint,plant_id:bigint,slot_id:bigint"])
+def test_balance_reads_two_months_of_each_fact(spark, sf001, schema):
     t = load_tables(spark, sf001)
     text = plan(B.energy_balance(t, p))
-    scans = [line for line in text.splitlines()
-             if "FileScan" in line and "ReadSchema: struct<plant_id:bigint,slot_id:bigint,version_id" in line]
+    scans = [line for line in text.splitlines() if "FileScan" in line and "ReadSchema: " + schema in line]
     assert len(scans) == 2
     # Each scan's slot range covers one month, well short of a whole window.
     month_slots = t.hour_slots.where(f"year = {p.year} and month = {p.month}").count()
