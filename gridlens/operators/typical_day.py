@@ -60,7 +60,16 @@ def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None,
     plants = t.dim("plants", t.plants.select("plant_id", "tech"))
     fact = t.generation.where(F.col("generation_id") > 0)
     if months is not None:
-        fact = restrict_to_slots(fact, slots, t, key or ("months", tuple(months)))
+        # Each month gets its own slot-id range at the scan, so months far
+        # apart (a report month and its baseline month) do not pull in the
+        # years between them.
+        parts = []
+        for y, m in sorted(set(months)):
+            month_slots = slots.where((F.col("year") == y) & (F.col("month") == m))
+            parts.append(restrict_to_slots(fact, month_slots, t, (key or "months", y, m)))
+        fact = parts[0] if parts else fact.where(F.lit(False))
+        for part in parts[1:]:
+            fact = fact.unionByName(part)
     rows = fact.join(plants, "plant_id").join(t.dim("hour_slots", slots), "slot_id")
     return rows.where(
         F.col("energy").isNotNull() & F.col("tech").isNotNull() & F.col("subtech").isNotNull()
