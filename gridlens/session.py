@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -33,17 +32,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, conf: d
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The checkpoint folder of the session, which all executors must share.
 
-    Only when the session has none (a local run or a test) is a fresh folder
-    under the system temporary directory set.
+    It is the one the Spark context already has, or else the one named in
+    ``spark.checkpoint.dir``.  A local run with neither gets a fresh folder
+    under the system's temporary directory; on a cluster that folder would be
+    seen by one machine only, so there a missing setting is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = tempfile.mkdtemp(prefix="gridlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="gridlens-ckpt-")
+    context.setCheckpointDir(folder)
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -52,14 +58,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/gridlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_parallel: int = 8) -> dict[str, object]:
     """Run independent Spark actions from several threads at once.
 
@@ -74,4 +72,4 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_parallel: int =
         return {name: f.result() for name, f in futures.items()}
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "RECOMMENDED_CONF", "run_concurrently", "os"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "RECOMMENDED_CONF", "run_concurrently"]
