@@ -25,7 +25,7 @@ def text_words(text: str | None) -> set[str]:
     return set(_LETTERS.findall((text or "").lower()))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 5.0, steps: int = 12) -> np.ndarray:
     """Weights of a penalised logistic regression, the last one for the constant, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
