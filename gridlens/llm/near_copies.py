@@ -129,8 +129,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     A pair exactly at the threshold is missed with a chance below 1 in 10,000.
     A text without words (or null) has no shingles and is linked with nothing,
-    nor is a row without doc_id; both are kept.  Rows that share a doc_id
-    count as one document.  Other columns of `docs` are ignored.
+    nor is a row without doc_id; both are kept.  Rows that share a doc_id are
+    judged by their own texts.  Other columns of `docs` are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketch = sketches(docs, words, band_rows(percent / 100)).checkpoint()
@@ -171,6 +171,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, 80% in common."""
-    gone = near_copies(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near copies: five-word shingles, 80% in common.
+
+    A doc_id that several rows share stays as long as one of its texts does.
+    """
+    gone = near_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti")

@@ -107,7 +107,8 @@ def close_vectors(table: DataFrame, vector: str = "embedding", threshold: float
 
     Vectors that are null, zero, of another length than most, or hold null or
     non-finite numbers are linked with nothing and kept, as is a row without
-    vec_id.  Rows that share a vec_id count as one.  Other columns are ignored.
+    vec_id.  Rows that share a vec_id are judged by their own vectors.  Other
+    columns are ignored.
     """
     ensure_checkpoint_dir(table.sparkSession)
     v = F.col(vector)
