@@ -52,10 +52,16 @@ def format_decimal(x, places: int = 2, sep: str = ",", missing: str = MISSING) -
     """
     v = _c(x).cast("double")
     scale = 10 ** places
-    r = F.abs(_exact_scaled_round(v, float(scale))).cast("decimal(20,0)")
-    unit = F.lit(scale).cast("decimal(20,0)")
-    whole = F.floor(r / unit)
-    frac = r - whole * unit
+    size = F.abs(v)
+    # The part below 2 is rounded; the rest is an even whole number, converted
+    # in two exact steps since a cast would use the double's shortest form.
+    rest = F.when(size < 2.0**103, size % 2).otherwise(F.lit(0.0))
+    even = size - rest
+    high = F.floor(even / F.lit(2.0**40))
+    low = (even - high.cast("double") * F.lit(2.0**40)).cast("long")
+    cents = _exact_scaled_round(rest, float(scale)).cast("long")
+    whole = high.cast("decimal(25,0)") * F.lit(2**40).cast("decimal(13,0)") + low + F.floor(cents / scale)
+    frac = cents % scale
     neg = F.startswith(v.cast("string"), F.lit("-"))
     body = F.concat(
         whole.cast("string"),
@@ -65,8 +71,3 @@ def format_decimal(x, places: int = 2, sep: str = ",", missing: str = MISSING) -
     text = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
     ok = v.isNotNull() & ~F.isnan(v)
     return F.when(ok, text).otherwise(F.lit(missing))
-
-
-def with_unit(text: Column, unit: str) -> Column:
-    """Append `` unit`` unless the value is missing."""
-    return F.when(text == F.lit(MISSING), text).otherwise(F.concat(text, F.lit(" " + unit)))

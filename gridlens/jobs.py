@@ -337,19 +337,25 @@ def csv_raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.csv_raw_audit(_t(spark, data_dir).extract_lines)
 
 
+def _rows_and_quarantine(spark: SparkSession, parsed: X.ParsedExtract, name: str) -> DataFrame:
+    """The typed rows, after the malformed lines were written to a folder under the checkpoint folder."""
+    parsed.quarantine.write.parquet(scratch_path(spark, f"quarantine-{name}"))
+    return parsed.rows
+
+
 def csv_curtailment_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the cached curtailment files."""
-    return X.parse_curtailment(_t(spark, data_dir).extract_lines).rows
+    return _rows_and_quarantine(spark, X.parse_curtailment(_t(spark, data_dir).extract_lines), "curtailment")
 
 
 def csv_generation_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the cached generation files."""
-    return X.parse_generation(_t(spark, data_dir).extract_lines).rows
+    return _rows_and_quarantine(spark, X.parse_generation(_t(spark, data_dir).extract_lines), "generation")
 
 
 def csv_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the cached price files."""
-    return X.parse_prices(_t(spark, data_dir).extract_lines).rows
+    return _rows_and_quarantine(spark, X.parse_prices(_t(spark, data_dir).extract_lines), "prices")
 
 
 def csv_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

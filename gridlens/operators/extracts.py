@@ -31,26 +31,35 @@ def window_tag(p: ReportParams, year: Column, month: Column) -> Column:
     )
 
 
-def slot_range(slots: DataFrame) -> tuple[int, int] | None:
-    """Smallest and largest slot id of a (small, filtered) calendar frame."""
-    row = slots.agg(F.min("slot_id").alias("lo"), F.max("slot_id").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
-
-
-def restrict_to_slots(fact: DataFrame, slots: DataFrame, t: Tables | None = None, key=None) -> DataFrame:
-    """Add the calendar's slot-id range as a scan-level filter on ``fact``.
-
-    With ``t`` and ``key`` the range is looked up once per set of tables.
+#: Ranges of slot ids that a scan filter lists at most; more are covered by one range from end to end.
+MOST_RANGES = 40
+
+
+def slot_ranges(slots: DataFrame) -> list[tuple[int, int]]:
+    """First and last id of every run of consecutive slot ids in a part of the calendar."""
+    before = F.lag("slot_id").over(Window.orderBy("slot_id"))
+    runs = slots.select("slot_id").distinct().withColumn("new", F.coalesce(F.col("slot_id") - before, F.lit(0)))
+    # The calendar's usual step: 1, or 4 where only full hours are kept.
+    starts = runs.withColumn("run", F.sum(F.when(F.col("new").between(1, 4), 0).otherwise(1)).over(Window.orderBy("slot_id")))
+    ranges = starts.groupBy("run").agg(F.min("slot_id").alias("lo"), F.max("slot_id").alias("hi"))
+    found = sorted((r["lo"], r["hi"]) for r in ranges.select("lo", "hi").limit(MOST_RANGES + 1).collect())
+    if len(found) <= MOST_RANGES:
+        return found
+    whole = slots.agg(F.min("slot_id"), F.max("slot_id")).first()
+    return [(whole[0], whole[1])]
+
+
+def restrict_to_slots(fact: DataFrame, slots: DataFrame, t: Tables, key) -> DataFrame:
+    """Filter ``fact`` by the calendar's slot-id ranges, so that the scan can skip the rest.
+
+    One filter holds all ranges, so no row can be read twice.  It may let
+    other slots through; the join with the calendar decides.  The ranges are
+    looked up once per set of tables, under ``key``.
     """
-    if t is not None and key is not None:
-        rng = t.memo(("slots", key), lambda: slot_range(slots), ("hour_slots",))
-    else:
-        rng = slot_range(slots)
-    if rng is None:
-        return fact.where(F.lit(False))
-    return fact.where(F.col("slot_id").between(rng[0], rng[1]))
+    within = F.lit(False)
+    for lo, hi in t.memo(("slots", key), lambda: slot_ranges(slots)):
+        within |= F.col("slot_id").between(lo, hi)
+    return fact.where(within)
 
 
 def window_slots(t: Tables, p: ReportParams) -> DataFrame:
@@ -62,9 +71,9 @@ def window_slots(t: Tables, p: ReportParams) -> DataFrame:
 
 
 def _joined_curtailment(t: Tables, slots: DataFrame, key) -> DataFrame:
-    versions = t.dim("curtail_versions", t.curtail_versions.select("version_id", "period"))
-    plants = t.dim("plants", t.plants.select("plant_id", "plant_name"))
-    cal = t.dim("hour_slots", slots)
+    versions = t.curtail_versions.select("version_id", "period")
+    plants = t.plants.select("plant_id", "plant_name")
+    cal = slots
     fact = restrict_to_slots(t.curtailment, slots, t, key)
     return fact.join(versions, "version_id").join(cal, "slot_id").join(plants, "plant_id")
 
@@ -174,8 +183,8 @@ GENERATION_COLUMNS = [
 
 
 def _generation_for_slots(t: Tables, slots: DataFrame, key) -> DataFrame:
-    plants = t.dim("plants", t.plants.select("plant_id", "tech"))
-    cal = t.dim("hour_slots", slots)
+    plants = t.plants.select("plant_id", "tech")
+    cal = slots
     fact = restrict_to_slots(t.generation.where(F.col("generation_id") > 0), slots, t, key)
     return fact.join(plants, "plant_id").join(cal, "slot_id")
 
@@ -252,7 +261,7 @@ def store_extracts(t: Tables, p: ReportParams, base: str) -> Tables:
         return lambda: frames[name].write.mode("overwrite").parquet(paths[name])
 
     run_concurrently({name: writer(name) for name in frames})
-    out = Tables(t.spark, t.data_dir, t.infer_schema)
+    out = Tables(t.spark, t.data_dir)
     for name, df in frames.items():
         out.extracts[name] = (p, t.spark.read.parquet(paths[name]).select(*df.columns))
     return out

@@ -22,7 +22,7 @@ def node_labels(t: Tables) -> DataFrame:
     code itself as label, and an unknown zone falls back to the label.
     """
     codes = t.node_prices.select("node").distinct()
-    nodes = t.dim("grid_nodes", t.grid_nodes.select("node", "label", "zone"))
+    nodes = t.grid_nodes.select("node", "label", "zone")
     j = codes.join(nodes, "node", "left")
     label = F.coalesce(F.col("label"), F.col("node"))
     return j.select("node", label.alias("label"), F.coalesce(F.col("zone"), label).alias("zone"))

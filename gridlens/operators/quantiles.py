@@ -6,11 +6,10 @@ rows) can exhaust an executor.  Here the quantiles are found from order
 statistics instead:
 
 1. rows are collapsed to (group, value, copies), pre-aggregated in every task;
-2. that table is range-partitioned on (group, value), which splits a large
-   group over many tasks by value;
-3. each range block's copies are summed, and a prefix sum over the blocks
-   (one row per block and group, so as many rows as there are partitions)
-   gives every block its starting rank;
+2. that table is cut into blocks by value, a fixed function of the value, so
+   that a large group is split over many tasks;
+3. each block's copies are summed, and a prefix sum over the blocks (at most
+   some thousands a group) gives every block its starting rank;
 4. a running sum inside each block gives every value the ranks it covers;
 5. an ordinary grouped aggregate, combined in every task before shuffling,
    picks the values at the ranks each quantile needs.
@@ -32,12 +31,9 @@ def exact_quantiles(freq: DataFrame, key: str, value: str, copies: str,
     ``freq`` holds one row per distinct (key, value) with its number of
     ``copies``; null values must already be left out.
     """
-    ranged = (
-        freq.select(key, value, copies)
-        .repartitionByRange(key, value)
-        .withColumn("_block", F.spark_partition_id())
-    )
-    # One row per (block, key): few, since each block is one contiguous range.
+    # Blocks are value ranges about 1% wide, the same in every run and plan.
+    width = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * 64)
+    ranged = freq.select(key, value, copies).withColumn("_block", F.when(F.col(value) < 0, -width).otherwise(width))
     blocks = ranged.groupBy("_block", key).agg(F.sum(copies).alias("_in_block"))
     by_key = Window.partitionBy(key)
     blocks = blocks.select(
@@ -49,7 +45,7 @@ def exact_quantiles(freq: DataFrame, key: str, value: str, copies: str,
         F.sum("_in_block").over(by_key).alias("_n"),
     )
     running = Window.partitionBy("_block", key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranged.join(F.broadcast(blocks), ["_block", key]).withColumn(
+    ranked = ranged.join(blocks, ["_block", key]).withColumn(
         "_upto", F.col("_before") + F.sum(copies).over(running)
     )
     # A row covers the zero-based ranks [_upto - copies, _upto - 1].

@@ -35,10 +35,10 @@ from .extracts import restrict_to_slots
 
 MONTH = ["year", "month"]
 FEATURE = ["tech", "subtech", "hour_decimal"]
-# Decimal type of summed cells: exact for metered values with up to 6 decimals.
-CELL_DECIMAL = "decimal(30,6)"
-# Distances are compared at this many decimals, so float noise cannot break a tie.
-RANK_DECIMALS = 9
+# Decimal type of summed cells, so that sums don't depend on the order of rows.
+CELL_DECIMAL = "decimal(38,18)"
+# Decimals beyond which a distance holds only the noise of its own computation.
+RANK_DECIMALS = 12
 
 
 def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None,
@@ -57,20 +57,11 @@ def valid_rows(t: Tables, months: list[tuple[int, int]] | None = None,
             cond = cond | ((F.col("year") == y) & (F.col("month") == m))
         slots = slots.where(cond)
     slots = slots.select("slot_id", "ts", "year", "month", "hour", "minute")
-    plants = t.dim("plants", t.plants.select("plant_id", "tech"))
+    plants = t.plants.select("plant_id", "tech")
     fact = t.generation.where(F.col("generation_id") > 0)
     if months is not None:
-        # Each month gets its own slot-id range at the scan, so months far
-        # apart (a report month and its baseline month) do not pull in the
-        # years between them.
-        parts = []
-        for y, m in sorted(set(months)):
-            month_slots = slots.where((F.col("year") == y) & (F.col("month") == m))
-            parts.append(restrict_to_slots(fact, month_slots, t, (key or "months", y, m)))
-        fact = parts[0] if parts else fact.where(F.lit(False))
-        for part in parts[1:]:
-            fact = fact.unionByName(part)
-    rows = fact.join(plants, "plant_id").join(t.dim("hour_slots", slots), "slot_id")
+        fact = restrict_to_slots(fact, slots, t, (key or "months", *sorted(set(months))))
+    rows = fact.join(plants, "plant_id").join(slots, "slot_id")
     return rows.where(
         F.col("energy").isNotNull() & F.col("tech").isNotNull() & F.col("subtech").isNotNull()
     ).select(
@@ -299,7 +290,7 @@ def technology_category(t: Tables) -> DataFrame:
     """Category of every distinct stripped (technology, subtype) pair in generation."""
     pairs = (
         t.generation.select("plant_id", "subtech")
-        .join(t.dim("plants", t.plants.select("plant_id", "tech")), "plant_id")
+        .join(t.plants.select("plant_id", "tech"), "plant_id")
         .select(strip_unicode("tech").alias("tech"), strip_unicode("subtech").alias("subtech"))
         .where(F.col("tech").isNotNull() & F.col("subtech").isNotNull())
         .distinct()
@@ -391,7 +382,7 @@ WITH r AS (
   FROM generation g JOIN plants p ON p.plant_id = g.plant_id JOIN hour_slots s ON s.slot_id = g.slot_id
   WHERE g.generation_id > 0 AND s.year = {year} AND s.month = {month}
     AND g.energy IS NOT NULL AND p.tech IS NOT NULL AND g.subtech IS NOT NULL),
-c AS (SELECT date, tech, subtech, hour_decimal, sum(CAST(energy AS DECIMAL(30, 6))) AS x
+c AS (SELECT date, tech, subtech, hour_decimal, fsum(energy) AS x
       FROM r GROUP BY date, tech, subtech, hour_decimal),
 d AS (SELECT DISTINCT date FROM c),
 f AS (SELECT DISTINCT tech, subtech, hour_decimal FROM c),
@@ -424,6 +415,6 @@ SELECT date, tech, subtech, hour_decimal, z FROM z
 """
 
 DAY_TYPICALITY_SQL = _MATRIX_SQL + """
-SELECT date, distance, CAST(row_number() OVER (ORDER BY round(distance, 9), date) AS INTEGER) AS rank
+SELECT date, distance, CAST(row_number() OVER (ORDER BY round(distance, 12), date) AS INTEGER) AS rank
 FROM dist
 """

@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators import extracts as E
 from ..params import ReportParams
@@ -23,11 +22,9 @@ from .csv_extracts import read_csv, write_csv
 
 
 def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a write to ``path`` was finished, even one without rows."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
 
 def generation_snapshot(t: Tables, p: ReportParams, path: str, reuse: bool = False) -> DataFrame:
@@ -43,7 +40,7 @@ def generation_snapshot(t: Tables, p: ReportParams, path: str, reuse: bool = Fal
         E.extract_generation(t, p).drop("window_name").write.mode("overwrite").partitionBy(
             "year", "month"
         ).parquet(path)
-    snap = t.spark.read.parquet(path)
+    snap = t.spark.read.schema(", ".join(f"{c} {k}" for c, k in _GEN_TYPES)).parquet(path)
     tagged = snap.withColumn("window_name", E.window_tag(p, F.col("year"), F.col("month")))
     return tagged.where(F.col("window_name").isNotNull()).select(
         *[F.col(c).cast(k).alias(c) for c, k in _GEN_TYPES], "window_name"

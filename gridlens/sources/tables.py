@@ -2,9 +2,8 @@
 
 Each table is read lazily from ``<data_dir>/<name>.parquet`` and projected to
 the columns and types the operators expect, so Catalyst can prune columns and
-push filters into the scan.  Dimension tables are joined with a broadcast only
-after their row count is checked against a bound; past the bound the planner
-falls back to a shuffle join (with adaptive skew handling).
+push filters into the scan.  Which side of a join is small enough to be
+broadcast is left to Spark, which knows the sizes in bytes.
 """
 
 from __future__ import annotations
@@ -40,8 +39,6 @@ SCHEMAS: dict[str, dict[str, str]] = {
 }
 
 # Largest dimension (in rows) that is shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def typed(df: DataFrame, schema: dict[str, str]) -> DataFrame:
     """Project ``df`` to ``schema``, casting columns stored with another type."""
@@ -54,38 +51,13 @@ def typed(df: DataFrame, schema: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, infer_schema: bool = False) -> DataFrame:
-    """One table, read with its declared schema.
-
-    Declaring the schema spares Spark the job that reads file footers to infer
-    it, which on a folder of many files is a real cost.  ``infer_schema``
-    reads the stored types instead and casts them, for tables written with
-    other column types.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if infer_schema:
-        return typed(spark.read.parquet(path), SCHEMAS[name])
-    ddl = ", ".join(f"{c} {k}" for c, k in SCHEMAS[name].items())
-    return spark.read.schema(ddl).parquet(path)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count stops early (``limit``), so checking a large table costs little.
-    Beyond the bound the frame is returned unchanged and the join shuffles.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Facts about stored tables that each cost a Spark job to learn (dimension
-# sizes, calendar slot ranges), shared by every Tables object of the process.
-# Keys hold the tables' file lists, so a table that Spark writes again (new
-# part files) or appends to is looked at again; a file replaced in place
-# under the same name is not, and needs a new process or load_tables over
-# another path.
-_LOOKUPS: dict = {}
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, cast to its declared types; a missing column is an error that names it."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    missing = sorted(set(SCHEMAS[name]) - set(df.columns))
+    if missing:
+        raise ValueError(f"table {name} lacks {', '.join(missing)}")
+    return typed(df, SCHEMAS[name])
 
 
 @dataclass
@@ -94,8 +66,6 @@ class Tables:
 
     spark: SparkSession
     data_dir: str
-    # Read stored column types and cast them, instead of declaring the schema.
-    infer_schema: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
     # Stored window extracts of one report month: name -> (params, frame).
     extracts: dict = field(default_factory=dict, repr=False)
@@ -108,61 +78,18 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name, self.infer_schema)
+            self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
-    def _files(self, name: str) -> tuple | None:
-        """Identity of a table read from storage: its folder, name and files."""
-        if not self.data_dir:
-            return None
-        return (self.data_dir, name, tuple(sorted(getattr(self, name).inputFiles())))
-
-    def _lookup(self, key, compute, tables: tuple[str, ...]):
-        """``compute()`` kept for these tables and, when every table in
-        ``tables`` comes from storage, for any tables over the same files."""
-        if key in self._cache:
-            return self._cache[key]
-        files = [self._files(n) for n in tables]
-        shared = None if any(f is None for f in files) else (key, *files)
-        if shared is not None and shared in _LOOKUPS:
-            value = _LOOKUPS[shared]
-        else:
-            value = compute()
-            if shared is not None:
-                _LOOKUPS[shared] = value
-        self._cache[key] = value
-        return value
-
-    def is_small(self, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-        """Whether the whole table has at most ``max_rows`` rows (checked once)."""
-        return self._lookup(
-            ("small", name, max_rows),
-            lambda: getattr(self, name).limit(max_rows + 1).count() <= max_rows,
-            (name,),
-        )
-
-    def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """A dimension, or a filtered part of it, ready to join.
-
-        It is broadcast when the whole table passed the size check, which
-        bounds any filtered part of it too; otherwise the join shuffles.
-        """
-        base = getattr(self, name) if df is None else df
-        return F.broadcast(base) if self.is_small(name) else base
-
-    def memo(self, key, compute, tables: tuple[str, ...] = ()):
-        """Value of ``compute()`` kept for the life of these tables; when
-        ``tables`` names every table it depends on, also for later tables
-        over the same files."""
-        if not tables:
-            if key not in self._cache:
-                self._cache[key] = compute()
-            return self._cache[key]
-        return self._lookup(key, compute, tables)
-
-
-def load_tables(spark: SparkSession, data_dir: str, infer_schema: bool = False) -> Tables:
-    return Tables(spark, data_dir, infer_schema)
+    def memo(self, key, compute):
+        """Value of ``compute()`` kept for the life of this object."""
+        if key not in self._cache:
+            self._cache[key] = compute()
+        return self._cache[key]
+
+
+def load_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir)
 
 
 def tables_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:

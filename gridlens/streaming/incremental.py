@@ -50,11 +50,11 @@ def stored_mark(spark: SparkSession, target: str) -> int:
 
 def committed_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """All rows of committed runs; rows of stopped runs stay invisible."""
-    done = [r["attempt"] for r in _commits(spark, target).select("attempt").collect()]
-    if not done:
+    done = _commits(spark, target).select("attempt")
+    if done.isEmpty():
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema + ", attempt string").parquet(f"{target}/runs")
-    return rows.where(F.col("attempt").isin(done)).drop("attempt")
+    return rows.join(done, "attempt", "left_semi").drop("attempt")
 
 
 def load_increment(source: DataFrame, target: str, id_col: str = "generation_id",

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 
@@ -7,7 +6,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from gridlens.session import build_session  # noqa: E402
-from gridlens.sources.tables import SCHEMAS, tables_from_frames  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -24,25 +22,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def frame(spark, name, rows):
-    """A frame of table ``name`` from tuples in the table's column order."""
-    schema = ", ".join(f"{c} {k}" for c, k in SCHEMAS[name].items())
-    return spark.createDataFrame(rows, schema)
-
-
-def make_tables(spark, **rows):
-    """Tables built from in-memory rows; tables not given are empty."""
-    frames = {name: frame(spark, name, rows.get(name, [])) for name in SCHEMAS}
-    return tables_from_frames(spark, frames)
-
-
-def calendar_rows(start: dt.datetime, hours: int, step_minutes: int = 60, first_id: int = 1):
-    """Calendar slots every ``step_minutes`` from ``start``."""
-    out = []
-    for i in range(hours * 60 // step_minutes):
-        ts = start + dt.timedelta(minutes=i * step_minutes)
-        out.append((first_id + i, ts, ts.year, ts.month, ts.day, ts.hour, ts.minute,
-                    ts.hour * 4 + ts.minute // 15 + 1))
-    return out

@@ -10,7 +10,7 @@ from gridlens.operators import extracts as E
 from gridlens.operators import prices as P
 from gridlens.params import ReportParams
 
-from conftest import calendar_rows, make_tables
+from table_rows import calendar_rows, make_tables
 
 D = dt.datetime
 

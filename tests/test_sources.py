@@ -82,6 +82,32 @@ def test_parse_odd_records(spark):
     assert audit == {12: 5, 1: 2, 13: 1}
 
 
+def test_a_stray_quote_spoils_only_its_line(spark):
+    # Made-up file lines: one quote that is never closed, then many quoted names.
+    rows = ["header", '"Open;1;10;SOLAR;2024-03-01;1;1;0;0;2024;3;1.5']
+    rows += [f'"P;{i}";{i};10;SOLAR;2024-03-01;1;1;0;0;2024;3;1.5' for i in range(3000)]
+    lines = spark.createDataFrame([(i, "vertimientos_1.csv", i + 1, l) for i, l in enumerate(rows)],
+                                  "line_id long, file_name string, line_no int, line string")
+    parsed = X.parse_extract(lines, X.CURTAILMENT_FIELDS, "vertimientos", block_lines=500)
+    assert parsed.rows.where("nombre_central = concat('P;', id_central)").count() == 3000
+    assert [(r.line_no, r.record) for r in parsed.quarantine.collect()] == [(2, rows[1])]
+
+
+def test_price_lines_have_no_quote_rule(spark):
+    rows = ["header", '2024-03-01 00:00:00;"A;1.5', "2024-03-01 01:00:00;B;2", "2024-03-01 01:00:00;B;x;2"]
+    lines = spark.createDataFrame([(i, "cmg_1.csv", i + 1, l) for i, l in enumerate(rows)],
+                                  "line_id long, file_name string, line_no int, line string")
+    parsed = X.parse_prices(lines)
+    assert sorted(r.nombre_cmg for r in parsed.rows.collect()) == ['"A', "B"]
+    assert [r.line_no for r in parsed.quarantine.collect()] == [4]
+
+
+def test_text_snapshot_tells_empty_from_missing(spark, tmp_path):
+    rows = spark.createDataFrame([("",), (None,), ('a;"b"',)], "x string")
+    X.write_csv(rows, str(tmp_path / "x"))
+    assert sorted(map(str, (r.x for r in X.read_csv(spark, str(tmp_path / "x"), "x string").collect()))) == ["", "None", 'a;"b"']
+
+
 def test_csv_snapshots_round_trip(spark, sf001):
     t = load_tables(spark, sf001)
     p = ReportParams()

@@ -1,61 +1,46 @@
-"""Table reading: declared schemas, and size checks and calendar ranges that
-are learned once per set of stored files."""
+"""Table reading: missing columns, calendar ranges and stored extracts."""
 
 import os
 import shutil
 import tempfile
-import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators import extracts as E
 from gridlens.params import ReportParams
 from gridlens.sources import jdbc
-from gridlens.sources.tables import SCHEMAS, load_tables
+from gridlens.sources.tables import load_tables
 
 
-def _jobs_during(spark, fn):
-    sc = spark.sparkContext
-    group = f"jobs-{uuid.uuid4().hex}"
-    sc.setJobGroup(group, group)
-    try:
-        fn()
-    finally:
-        sc.setLocalProperty("spark.jobGroup.id", None)
-    return len(sc.statusTracker().getJobIdsForGroup(group))
+def test_missing_column_is_named(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 1, "x")], "plant_id long, slot_id long, version_id long, tech string").write.parquet(
+        str(tmp_path / "curtailment.parquet"))
+    with pytest.raises(ValueError, match="curtailment lacks curtailed"):
+        load_tables(spark, str(tmp_path)).curtailment
 
 
-def test_declared_and_inferred_reads_agree(spark, sf001):
-    declared = load_tables(spark, sf001)
-    inferred = load_tables(spark, sf001, infer_schema=True)
-    for name in ("plants", "hour_slots", "curtail_versions", "grid_nodes"):
-        a, b = getattr(declared, name), getattr(inferred, name)
-        assert a.columns == b.columns == list(SCHEMAS[name])
-        assert sorted(a.collect()) == sorted(b.collect())
-
-
-def test_declared_read_starts_no_job(spark, sf001):
-    assert _jobs_during(spark, lambda: load_tables(spark, sf001).generation.columns) == 0
-
-
-def test_size_checks_are_shared_by_tables_over_the_same_files(spark, sf001):
+def test_a_calendar_replaced_in_place_loses_no_row(spark, sf001, tmp_path):
     p = ReportParams()
-    load_tables(spark, sf001).dim("plants")
-    E.extract_curtailment(load_tables(spark, sf001), p)
-    # A second set of tables over the same files plans without any job.
-    assert _jobs_during(spark, lambda: E.extract_curtailment(load_tables(spark, sf001), p)) == 0
-
-
-def test_changed_files_are_checked_again(spark, sf001):
-    base = tempfile.mkdtemp(prefix="gl-tables-")
-    os.makedirs(os.path.join(base, "plants.parquet"))
-    shutil.copy(os.path.join(sf001, "plants.parquet"), os.path.join(base, "plants.parquet", "part-0.parquet"))
-    t = load_tables(spark, base)
-    n = t.plants.count()
-    assert t.is_small("plants", max_rows=n)
-    # More rows arrive as a new file; the same bound no longer holds.
-    t.plants.limit(1).write.mode("append").parquet(os.path.join(base, "plants.parquet"))
-    assert not load_tables(spark, base).is_small("plants", max_rows=n)
+    for name in ("generation", "plants", "hour_slots"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    want = E.extract_generation(load_tables(spark, str(tmp_path)), p).count()
+    slots = load_tables(spark, sf001).hour_slots
+    kept = slots.where("year < 2025").toPandas()
+    kept.to_parquet(tmp_path / "hour_slots.parquet", coerce_timestamps="us")
+    spark.catalog.refreshByPath(str(tmp_path / "hour_slots.parquet"))
+    assert 0 < E.extract_generation(load_tables(spark, str(tmp_path)), p).count() < want
+    shutil.copy(os.path.join(sf001, "hour_slots.parquet"), tmp_path / "hour_slots.parquet")
+    spark.catalog.refreshByPath(str(tmp_path / "hour_slots.parquet"))
+    assert E.extract_generation(load_tables(spark, str(tmp_path)), p).count() == want
+
+
+def test_slot_ranges_follow_runs_of_ids(spark):
+    ids = [*range(10, 50), *range(90, 130), 1000]
+    slots = spark.createDataFrame([(i,) for i in ids], "slot_id long")
+    assert E.slot_ranges(slots) == [(10, 49), (90, 129), (1000, 1000)]
+    scattered = spark.createDataFrame([(i * 10,) for i in range(100)], "slot_id long")
+    assert E.slot_ranges(scattered) == [(0, 990)]
 
 
 def test_jdbc_query_reads_both_windows_in_slot_slices():

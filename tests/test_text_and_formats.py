@@ -10,7 +10,7 @@ from gridlens.functions.formats import format_decimal, format_integer
 from gridlens.functions.text import headline_name, strip_unicode, title_case
 from gridlens.plans import report as R
 
-from conftest import make_tables
+from table_rows import make_tables
 
 
 def py_title(s):

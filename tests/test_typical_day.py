@@ -3,10 +3,13 @@ profile built from the chosen days."""
 
 import datetime as dt
 
+import pytest
+
 from gridlens.operators import typical_day as T
 from gridlens.params import ReportParams
+from gridlens.sources.tables import load_tables
 
-from conftest import calendar_rows, make_tables
+from table_rows import calendar_rows, make_tables
 
 D = dt.datetime
 
@@ -98,3 +101,12 @@ def test_technology_category_rules(spark):
     assert got == {("Bess", "Retiro"): "BESS Retiro", ("BESS", "inyección"): "BESS Inyección",
                    ("Bess", "retiro e inyección"): "BESS Inyección", ("Bess", "-"): "BESS",
                    ("bess", "Retiro"): "bess", ("Termicas", "-"): "Térmica"}
+
+
+def test_every_month_has_the_best_day_of_its_own_ranking(spark, sf001):
+    t = load_tables(spark, sf001)
+    p = ReportParams(2025, 4)  # the repeated hour of April has slot ids far from the rest
+    got = {r["which"]: (r["date"], r["distance"]) for r in T.typical_date(t, p).collect()}
+    for which, year in (("report", p.year), ("baseline", p.baseline_year)):
+        best = T.day_typicality(t, year, p.month).where("rank = 1").first()
+        assert got[which] == (best["date"], pytest.approx(best["distance"], rel=1e-12))
