@@ -25,16 +25,22 @@ def text_words(text: str | None) -> set[str]:
     return set(_LETTERS.findall((text or "").lower()))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 5.0, steps: int = 12) -> np.ndarray:
-    """Weights of a penalised logistic regression, the last one for the constant, by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x))])
-    ridge = np.full(x.shape[1], penalty)
+def fit_linear(x: np.ndarray, y: np.ndarray, use: np.ndarray, penalty: float = 5.0, steps: int = 12) -> np.ndarray:
+    """Weights of a penalised logistic regression on the rows in `use`, the last one for the constant.
+
+    Newton steps, summed over slices of rows so that little more than `x` is in memory.
+    """
+    ridge = np.full(x.shape[1] + 1, penalty)
     ridge[-1] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(len(ridge))
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge * w
-        bend = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
+        slope, bend = ridge * w, np.diag(ridge)
+        for low in range(0, len(x), 2000):
+            rows = slice(low, low + 2000)
+            part = np.column_stack([x[rows][use[rows]], np.ones(use[rows].sum())])
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope = slope + part.T @ (p - y[rows][use[rows]])
+            bend = bend + (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
         step = np.linalg.solve(bend, slope)
         w -= step
         if np.abs(step).max() < 1e-4:
@@ -43,7 +49,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 5.0, steps: int =
 
 
 def predict_linear(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(x @ w[:-1].astype(x.dtype) + w[-1], -30, 30)))
 
 
 def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -55,11 +61,11 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> tuple[list
     """
     weights, held_out = [], np.zeros(labels.shape)
     for k in range(labels.shape[1]):
-        seen = np.column_stack([x, held_out[:, :k]])
+        seen = np.column_stack([x, held_out[:, :k].astype(x.dtype)])
         for f in np.unique(fold):
             out = fold == f
-            held_out[out, k] = predict_linear(seen[out], fit_linear(seen[~out], labels[~out, k])) if (~out).any() else 0
-        weights.append(fit_linear(seen, labels[:, k]))
+            held_out[out, k] = predict_linear(seen[out], fit_linear(seen, labels[:, k], ~out)) if (~out).any() else 0
+        weights.append(fit_linear(seen, labels[:, k], np.ones(len(x), bool)))
     return weights, held_out
 
 
@@ -111,12 +117,13 @@ class ToxicityChain:
                 self.words.setdefault(row["word"], len(self.words))
 
         known = F.array(*map(F.lit, self.words)) if self.words else F.array().cast("array<string>")
-        rows = texts.select("_id", F.array_intersect("words", known).alias("words"), *ys).orderBy("_id", *ys).collect()
-        x = np.zeros((len(rows), len(self.words)))
-        for i, row in enumerate(rows):
+        rows = texts.select("_id", F.array_intersect("words", known).alias("words"), *ys).orderBy("_id", *ys)
+        x, y = np.zeros((total[0], len(self.words)), np.float32), np.zeros((total[0], len(ys)))
+        # Row by row, so that the words themselves are never all in memory.
+        for i, row in enumerate(rows.toLocalIterator()):
             x[i, [self.words[w] for w in row["words"]]] = 1
-        y = np.array([row[2:] for row in rows], float)
-        self.weights, held_out = fit_chain(x, y, np.arange(len(rows)) % FOLDS)
+            y[i] = row[2:]
+        self.weights, held_out = fit_chain(x, y, np.arange(len(x)) % FOLDS)
         self.thresholds = [best_threshold(p, t) if t.any() else 1.1 for p, t in zip(held_out.T, y.T)]
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
