@@ -2,16 +2,13 @@
 
 import os
 import random
-import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+import plain
 
-import plain  # noqa: E402
-
-from gridlens.llm import graph, lines, mixing, near_copies, packing, passages, personal_data, rules, toxicity, urls, vectors  # noqa: E402
+from gridlens.llm import graph, lines, mixing, near_copies, packing, passages, personal_data, rules, toxicity, urls, vectors
 
 random.seed(7)
 WORDS = [f"w{i}" for i in range(400)]
