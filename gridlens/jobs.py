@@ -17,6 +17,7 @@ from .operators import extracts as E
 from .operators import places as PL
 from .operators import prices as P
 from .operators import quality as Q
+from .operators import revisions as V
 from .operators import typical_day as T
 from .params import ReportParams
 from .plans import report as R
@@ -163,8 +164,28 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Curtailment.
 def drop_zero_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean curtailment rows: exact zeros dropped, labels tidied."""
-    return E.drop_zero_curtailment(_t(spark, data_dir), DEFAULT)
+    """Clean curtailment rows: exact zeros dropped, labels tidied.
+
+    The number of zeros dropped per window is written under the checkpoint folder.
+    """
+    t = _t(spark, data_dir)
+    E.zero_counts(E.extract_curtailment(t, DEFAULT)).write.parquet(scratch_path(spark, "dropped-zeros"))
+    return E.drop_zero_curtailment(t, DEFAULT)
+
+
+def curtailment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailment per period as published and after revisions; the current rows are written too."""
+    return V.curtailment_restatement(_t(spark, data_dir), scratch_path(spark, "restated-curtailment"))
+
+
+def curtailment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each curtailment row ends up on its way into the energy balance."""
+    return V.curtailment_reconciliation(_t(spark, data_dir), DEFAULT)
+
+
+def curtailment_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailed share of injected plus curtailed energy per calendar quarter."""
+    return B.curtailment_share_by_quarter(_t(spark, data_dir), DEFAULT)
 
 
 def plant_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +295,16 @@ def typical_day_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.typical_day_by_month(_t(spark, data_dir))
 
 
+def typical_day_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation rows of every month's typical date."""
+    return T.typical_day_rows_by_month(_t(spark, data_dir))
+
+
+def series_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display label of each technology and subtype."""
+    return T.series_label(_t(spark, data_dir))
+
+
 def technology_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile category of every technology and subtype spelling."""
     return T.technology_category(_t(spark, data_dir))
@@ -311,6 +342,11 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Report.
+def period_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each month on the axes of the price and curtailment results."""
+    return R.period_ordinal(_t(spark, data_dir), DEFAULT)
+
+
 def report_kpi_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers and dates as one typed row."""
     return R.report_kpi_values(_t(spark, data_dir), DEFAULT)

@@ -22,9 +22,11 @@ from .extracts import (
     DROP_ZERO_CURTAILMENT_SQL,
     EXTRACT_GENERATION_SQL,
     curtailment_month_slice,
+    drop_zero_curtailment,
     extract_generation,
     generation_month_slice,
 )
+from .revisions import known
 
 
 def energy_balance(t: Tables, p: ReportParams, preaggregate: bool = False) -> DataFrame:
@@ -54,6 +56,25 @@ def energy_balance(t: Tables, p: ReportParams, preaggregate: bool = False) -> Da
     )
 
 
+def curtailment_share_by_quarter(t: Tables, p: ReportParams) -> DataFrame:
+    """Injected and curtailed energy and the curtailed share per calendar quarter of both windows.
+
+    Rows are matched and counted as in :func:`energy_balance`.  The quarter of
+    the report month holds the months up to it.  Null and NaN are skipped.
+    """
+    gen = extract_generation(t, p).select("plant_id", "slot_id", "ts", "energy", "tech")
+    cur = drop_zero_curtailment(t, p).groupBy("plant_id", "slot_id").agg(
+        F.count("*").alias("copies"), F.sum(known("curtailed")).alias("curtailed")
+    )
+    j = gen.where(~F.col("tech").eqNullSafe("Bess")).join(cur, ["plant_id", "slot_id"], "left")
+    sums = j.groupBy(F.year("ts").cast("int").alias("year"), quarter_label(F.month("ts")).alias("quarter")).agg(
+        F.coalesce(F.sum(known("energy") * F.coalesce("copies", F.lit(1))), F.lit(0.0)).alias("injected"),
+        F.coalesce(F.sum("curtailed"), F.lit(0.0)).alias("curtailed"),
+    )
+    total = F.col("injected") + F.col("curtailed")
+    return sums.withColumn("share", F.when(total > 0, F.col("curtailed") / total * 100).otherwise(F.lit(0.0)))
+
+
 def storage_injection_rows(gen: DataFrame) -> DataFrame:
     """Battery rows that inject: technology 'bess' in any case once stripped,
     subtype containing 'inye' in any case."""
@@ -92,6 +113,19 @@ ENERGY_BALANCE_PREAGGREGATED_SQL = _BALANCE_SQL.replace(
     "{curtail}", "(SELECT plant_id, slot_id, sum(curtailed) AS curtailed FROM c GROUP BY 1, 2)"
 )
 
+CURTAILMENT_SHARE_BY_QUARTER_SQL = f"""
+WITH j AS (SELECT g.ts, g.energy, c.curtailed
+      FROM ({EXTRACT_GENERATION_SQL}) g LEFT JOIN ({DROP_ZERO_CURTAILMENT_SQL}) c
+      ON c.plant_id = g.plant_id AND c.slot_id = g.slot_id
+      WHERE g.tech IS DISTINCT FROM 'Bess'),
+s AS (SELECT CAST(year(ts) AS INTEGER) AS year, 'Q' || CAST(quarter(ts) AS VARCHAR) AS quarter,
+             coalesce(sum(energy) FILTER (WHERE NOT isnan(energy)), 0.0) AS injected,
+             coalesce(sum(curtailed) FILTER (WHERE NOT isnan(curtailed)), 0.0) AS curtailed FROM j GROUP BY 1, 2)
+SELECT year, quarter, injected, curtailed,
+       CASE WHEN injected + curtailed > 0 THEN curtailed / (injected + curtailed) * 100 ELSE 0.0 END AS share
+FROM s
+"""
+
 QUARTERLY_STORAGE_INJECTION_SQL = f"""
 SELECT CAST(year(ts) AS INTEGER) AS year, 'Q' || CAST(quarter(ts) AS VARCHAR) AS quarter,
        coalesce(sum(energy), 0.0) AS energy

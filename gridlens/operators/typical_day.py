@@ -269,6 +269,21 @@ def typical_day_by_month(t: Tables) -> DataFrame:
     )
 
 
+def typical_day_rows_by_month(t: Tables) -> DataFrame:
+    """All valid generation rows of every month's typical date."""
+    dates = typical_day_by_month(t).select("year", "month", "date")
+    return valid_rows(t).join(dates, ["year", "month", "date"]).select(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "generation_id", "plant_id", "ts", "hour_decimal", "tech", "subtech", "energy",
+    )
+
+
+def series_label(t: Tables) -> DataFrame:
+    """The display label of every technology and subtype that has generation."""
+    pairs = valid_rows(t).select("tech", "subtech").distinct()
+    return pairs.withColumn("label", F.concat_ws(" | ", "tech", "subtech"))
+
+
 def category(tech, subtech) -> F.Column:
     """Profile category of a stripped technology and subtype.
 

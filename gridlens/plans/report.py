@@ -4,7 +4,7 @@ every result table, computed from one shared set of stored window extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_key, quarter_short, spanish_month
@@ -15,6 +15,7 @@ from ..operators import curtailment as C
 from ..operators import extracts as E
 from ..operators import places as PL
 from ..operators import prices as P
+from ..operators import quality as Q
 from ..operators import typical_day as T
 from ..params import STUDY, ReportParams
 from ..sources.snapshots import export_results
@@ -178,6 +179,23 @@ def period_labels(t: Tables) -> DataFrame:
     )
 
 
+def period_ordinal(t: Tables, p: ReportParams) -> DataFrame:
+    """Zero-based position of each month on the time axes of the price and the curtailment results."""
+    priced = P.price_year_over_year(t, p).where("price is not null or price_prior is not null")
+    key = F.col("month_key").cast("string")
+    months = priced.select(F.concat_ws("-", F.substring(key, 1, 4), F.substring(key, 5, 2)).alias("month")).distinct()
+    position = F.row_number().over(Window.orderBy("month")) - 1  # a year has at most twelve months
+    return months.select(F.lit("prices").alias("result"), "month", position.cast("int").alias("position")).union(
+        C.monthly_curtailment(t, p).select(F.lit("curtailment"), "period", "position")
+    )
+
+
+def in_order(result: DataFrame) -> DataFrame:
+    """A small result as one sorted partition: by its position column, if it has one, and then from left to right."""
+    columns = [c for c, kind in result.dtypes if not kind.startswith("map")]
+    return result.repartition(1).sortWithinPartitions(*sorted(columns, key=lambda c: c != "position"))
+
+
 def result_tables(t: Tables, p: ReportParams) -> dict[str, DataFrame]:
     """Every result table behind the report, by name."""
     return {
@@ -208,10 +226,12 @@ def report_tables(t: Tables, p: ReportParams, out_dir: str) -> DataFrame:
 
     The three window extracts are written once (``out_dir/_extracts``) and all
     results are computed from them, so each fact is scanned once per report.
+    The input tables are checked first, and every result is written in order.
     Returns the rows written per dataset.
     """
+    Q.quality_counts(t)
     stored = E.store_extracts(t, p, f"{out_dir.rstrip('/')}/_extracts")
-    return export_results(result_tables(stored, p), out_dir)
+    return export_results({name: in_order(df) for name, df in result_tables(stored, p).items()}, out_dir)
 
 
 def result_export(t: Tables, p: ReportParams, out_dir: str) -> DataFrame:

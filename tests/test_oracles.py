@@ -12,8 +12,10 @@ from gridlens.operators import extracts as E
 from gridlens.operators import places as PL
 from gridlens.operators import prices as P
 from gridlens.operators import quality as Q
+from gridlens.operators import revisions as V
 from gridlens.operators import typical_day as T
 from gridlens.params import ReportParams, render_sql
+from gridlens.session import scratch_path
 from gridlens.sources.tables import load_tables
 
 from oracle import assert_same
@@ -62,6 +64,12 @@ CASES = {
                                     render_sql(B.QUARTERLY_STORAGE_INJECTION_SQL, p)),
     "quarter_comparison_storage": (lambda t: B.quarter_comparison_storage(t, p),
                                    render_sql(B.QUARTER_COMPARISON_STORAGE_SQL, p)),
+    "curtailment_share_by_quarter": (lambda t: B.curtailment_share_by_quarter(t, p),
+                                     render_sql(B.CURTAILMENT_SHARE_BY_QUARTER_SQL, p)),
+    "curtailment_restatement": (lambda t: V.curtailment_restatement(t, scratch_path(t.spark, "restated")),
+                                V.CURTAILMENT_RESTATEMENT_SQL),
+    "curtailment_reconciliation": (lambda t: V.curtailment_reconciliation(t, p),
+                                   render_sql(V.CURTAILMENT_RECONCILIATION_SQL, p)),
     "daily_curves": (lambda t: T.daily_curves(t, p.year, p.month), T.DAILY_CURVES_SQL.format(**M)),
     "daily_matrix": (lambda t: T.daily_matrix(t, p.year, p.month), T.DAILY_MATRIX_SQL.format(**M)),
     "mean_curve": (lambda t: T.mean_curve(t, p.year, p.month), T.MEAN_CURVE_SQL.format(**M)),
