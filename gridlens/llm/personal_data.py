@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +44,33 @@ VALID = {
     "phone": f"length({_DIGITS}) between 9 and 15",
 }
 
-#: All leftmost matches of a pattern that do not overlap, with their places and
-#: surroundings.  Splitting the text at the matches gives the lengths between
-#: them, and these add up to the places.
+#: Matches that are counted through together; a matter of speed only.
+_BLOCK = 64
+
+#: All leftmost matches @found of a pattern that do not overlap, in blocks, each
+#: with the length of the text since the match before and its surroundings,
+#: which end at the neighbouring matches.  @gaps is the text split at the matches.
+_HERE = f"b * {_BLOCK}, least({_BLOCK}, size(@found) - b * {_BLOCK})"
+_BLOCKS = f"""
+    transform(sequence(0, (size(@found) - 1) div {_BLOCK}), b -> zip_with(
+        zip_with(slice(@gaps, 1 + {_HERE}), slice(@found, 1 + {_HERE}), (gap, hit) -> struct(gap, hit)),
+        slice(@gaps, 2 + {_HERE}),
+        (piece, next) -> struct(
+            length(piece.gap) as gap, length(piece.gap) + length(piece.hit) as length, piece.hit as found,
+            right(piece.gap, 30) as before, left(next, 1) as after)))"""
+
+#: Where each block starts in the text; the last entry is the end of the last match.
+_STARTS = """
+    aggregate(@blocks, array(0), (starts, block) -> concat(starts, array(
+        element_at(starts, -1) + aggregate(block, 0, (n, piece) -> n + piece.length))))"""
+
+#: The matches with their places.  Lengths are added up within a block only, so
+#: the work for a text with very many matches stays near their number.
 _SPANS = """
-    aggregate(
-        zip_with(slice(split(text, r'@pattern', -1), 1, size(@found)), @found, (gap, hit) -> struct(length(gap) as gap, hit as hit)),
-        struct(0 as at, cast(array() as array<struct<start: int, end: int, found: string, before: string, after: string>>) as spans),
-        (state, piece) -> struct(
-            state.at + piece.gap + length(piece.hit) as at,
-            concat(state.spans, array(struct(
-                state.at + piece.gap as start,
-                state.at + piece.gap + length(piece.hit) as end,
-                piece.hit as found,
-                right(substring(text, 1 + greatest(0, state.at + piece.gap - 30), least(30, state.at + piece.gap)), 30) as before,
-                substring(text, 1 + state.at + piece.gap + length(piece.hit), 1) as after))) as spans),
-        state -> state.spans)"""
+    flatten(zip_with(@blocks, slice(@starts, 1, size(@blocks)), (block, at) -> transform(block, (piece, i) -> struct(
+        at + aggregate(slice(block, 1, i), 0, (n, p) -> n + p.length) + piece.gap as start,
+        at + aggregate(slice(block, 1, i + 1), 0, (n, p) -> n + p.length) as end,
+        piece.found as found, piece.before as before, piece.after as after))))"""
 
 #: A span with its features, small whole numbers: the form (groups and number
 #: of digits, marks between them) and the context (announced by a word, glued
@@ -78,14 +91,22 @@ def candidates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     searches = [(kind, *find, VALID[kind]) for kind, find in STRICT.items()]
     searches += [(kind, *find, "false") for kind, find in WIDE.items()]
-    found, spans = [], []
+    steps: list[list[str]] = [[], [], [], [], []]
     for i, (kind, pattern, needs, valid) in enumerate(searches):
         holds = f"contains(text, '{needs}')" if needs else "text rlike '[0-9]'"
-        found.append(f"if({holds}, regexp_extract_all(text, r'{pattern}', 0), array()) as found{i}")
-        each = _SPANS.replace("@pattern", pattern).replace("@found", f"found{i}")
         describe = _CANDIDATE.replace("@kind", str(KINDS.index(kind))).replace("@valid", valid)
-        spans.append(f"if(size(found{i}) > 0, transform({each}, {describe}), array())")
-    return docs.selectExpr("*", *found).selectExpr("doc_id", f"concat({', '.join(spans)}) as spans")
+        some = f"if(size(found{i}) > 0, @value, array())"
+        for step, value in zip(steps, (
+            f"if({holds}, regexp_extract_all(text, r'{pattern}', 0), array()) as found{i}",
+            some.replace("@value", f"split(text, r'{pattern}', -1)") + f" as gaps{i}",
+            some.replace("@value", _BLOCKS) + f" as blocks{i}",
+            some.replace("@value", _STARTS) + f" as starts{i}",
+            some.replace("@value", f"transform({_SPANS}, {describe})"),
+        )):
+            step.append(re.sub("@([a-z]+)", rf"\g<1>{i}", value))
+    for step in steps[:-1]:
+        docs = docs.selectExpr("*", *step)
+    return docs.selectExpr("doc_id", f"concat({', '.join(steps[-1])}) as spans")
 
 
 class BoostedTrees:
@@ -189,8 +210,11 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     limit = " ".join(f"when {k} then {x!r}D" for k, x in enumerate(limits) if x < np.inf)
     chosen = f"{trees.sql()} >= case s.kind {limit} end" if limit else "false"
     free = "not exists(valid, v -> v.start < s.end and s.start < v.end)"
-    more = f"transform(filter(spans, s -> not s.valid and {free} and {chosen}), {place})"
-    return found.select("doc_id", "valid", F.expr(f"array_sort(array_union(valid, {more}))").alias("spans"))
+    more = f"array_sort(transform(filter(spans, s -> not s.valid and {chosen} and {free}), {place}))"
+    found = found.select("doc_id", "valid", F.expr(more).alias("more"))
+    # Two patterns may select the same span.
+    new = "filter(more, (s, i) -> i = 0 or s != more[i - 1])"
+    return found.select("doc_id", "valid", F.expr(f"if(size(more) = 0, valid, array_sort(concat(valid, {new})))").alias("spans"))
 
 
 def as_text(spans: str) -> Column:

@@ -94,6 +94,7 @@ def test_personal_data(spark):
         None, "", "write to a.b@c.com_d@e.org or x@y@z.example.com!", "1.2.3.4.5.6.7.8 and 256.1.1.1 and 001.2.3.4",
         "card 4111 1111 1111 1111, 4111-1111-1111-1112; 5500005555555559 4111111111111111", "é +1 (803) 555-5351 ñ +12 3",
         "+1+1 (803) 555-5351-", "9" * 9000, "a" * 20000 + "@b", "ünï@x.de. 1.1.1.1",
+        "ñ a.b@c.com, 10.0.0.1; 4111 1111 1111 1111 x" * 3000,
     ]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r for r in personal_data.find_personal_data(df).collect()}
