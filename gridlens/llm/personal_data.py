@@ -43,6 +43,18 @@ VALID = {
         0, (total, value) -> total + value) % 10 = 0""",
     "phone": f"length({_DIGITS}) between 9 and 15",
 }
+_SPELLED_OUT = r"regexp_replace(regexp_replace(s.found, r'(?i) ?[\[(]at[\])] ?', '@'), r'(?i) ?[\[(]dot[\])] ?', '.')"
+#: Whether a wide match s is known to be personal data by itself.  Nine digits
+#: or fewer in threes may as well be a large number, and digits that go on are
+#: a piece of something longer, so neither is known to be a phone number.
+KNOWN = {
+    "email": rf"{_SPELLED_OUT} rlike r'^{_NAME}+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$'",
+    "card": VALID["card"],
+    "phone": rf"""{VALID["phone"]} and not s.after rlike r'^[\x20.-]?[0-9]'
+        and not s.found rlike r'^[0-9]{{2,3}}([\x20.])[0-9]{{3}}\1[0-9]{{3}}$'""",
+}
+#: Whether a wide match s can be personal data at all; phone numbers have no check that speaks against them.
+POSSIBLE = KNOWN | {"phone": "not s.after rlike '^[.-]?[0-9]'"}
 
 #: Matches that are counted through together; a matter of speed only.
 _BLOCK = 64
@@ -57,7 +69,7 @@ _BLOCKS = f"""
         slice(@gaps, 2 + {_HERE}),
         (piece, next) -> struct(
             length(piece.gap) as gap, length(piece.gap) + length(piece.hit) as length, piece.hit as found,
-            right(piece.gap, 30) as before, left(next, 1) as after)))"""
+            right(piece.gap, 30) as before, left(next, 2) as after)))"""
 
 #: Where each block starts in the text; the last entry is the end of the last match.
 _STARTS = """
@@ -77,24 +89,29 @@ _SPANS = """
 #: to a letter), but not the check digit that makes a card number valid.
 _CANDIDATE = rf"""
     s -> struct(
-        @kind as kind, s.start as start, s.end as end, @valid as valid,
+        @kind as kind, s.start as start, s.end as end, @valid as valid, @known as known, @possible as possible,
         least(7, regexp_count(s.found, '[0-9]+')) as groups,
         least(20, length({_DIGITS})) as digits,
         least(7, regexp_count(s.found, '[().+-]')) as marks,
         int(s.before rlike r'{_CONTEXT}') as announced,
-        int(s.before rlike r'[\p{{L}}="_]$' or s.after rlike r'[\p{{L}}"_]') as glued,
+        int(s.before rlike r'[\p{{L}}="_]$' or s.after rlike r'^[\p{{L}}"_]') as glued,
         int(least(7, length(s.found) div 8)) as long)"""
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) with every span of the strict and the wide patterns, `valid` for the strict ones that pass."""
+    """(doc_id, spans) with every span of the strict and the wide patterns.
+
+    `valid` are the strict ones that pass their checks, `known` also the wide
+    ones that pass theirs, and only `possible` ones may be selected.
+    """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    searches = [(kind, *find, VALID[kind]) for kind, find in STRICT.items()]
-    searches += [(kind, *find, "false") for kind, find in WIDE.items()]
+    searches = [(kind, *find, VALID[kind], VALID[kind], "false") for kind, find in STRICT.items()]
+    searches += [(kind, *find, "false", KNOWN[kind], POSSIBLE[kind]) for kind, find in WIDE.items()]
     steps: list[list[str]] = [[], [], [], [], []]
-    for i, (kind, pattern, needs, valid) in enumerate(searches):
+    for i, (kind, pattern, needs, valid, known, possible) in enumerate(searches):
         holds = f"contains(text, '{needs}')" if needs else "text rlike '[0-9]'"
         describe = _CANDIDATE.replace("@kind", str(KINDS.index(kind))).replace("@valid", valid)
+        describe = describe.replace("@known", known).replace("@possible", possible)
         some = f"if(size(found{i}) > 0, @value, array())"
         for step, value in zip(steps, (
             f"if({holds}, regexp_extract_all(text, r'{pattern}', 0), array()) as found{i}",
@@ -109,6 +126,19 @@ def candidates(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", f"concat({', '.join(steps[-1])}) as spans")
 
 
+#: The valid matches in blocks with their reach, so that a span is compared with those near it only.
+_VALID_BLOCKS = f"""
+    transform(
+        transform(if(size(valid) = 0, array(), sequence(0, (size(valid) - 1) div {_BLOCK})), b -> slice(valid, b * {_BLOCK} + 1, {_BLOCK})),
+        block -> struct(
+            array_min(transform(block, v -> v.start)) as start, array_max(transform(block, v -> v.end)) as end, block as spans))"""
+
+
+def _meets_valid(how: str) -> str:
+    """Whether a valid match v stands to the span s as `how` says, which must imply that they overlap."""
+    return f"exists(blocks, b -> b.start < s.end and s.start < b.end and exists(b.spans, v -> {how}))"
+
+
 class BoostedTrees:
     """Gradient-boosted trees of depth two over small whole-number features.
 
@@ -166,15 +196,19 @@ class BoostedTrees:
 
 
 def fit_selector(found: DataFrame, precision: float) -> tuple[BoostedTrees, list[float]] | None:
-    """Trees that tell valid matches from others by form and context, and each kind's least score.
+    """Trees that tell personal data from other spans by form and context, and each kind's least score.
 
-    A fifth of the documents is left out of the fit.  On them, a kind's limit
+    They learn from the spans known to be personal data by their own checks or
+    because they lie in a valid match of their kind, such as a phone number
+    without its country code.  A fifth of the documents is left out of the fit.  On them, a kind's limit
     is the lowest score from which at least `precision` of the candidates are
-    valid; a kind without such a score adds nothing.
+    such data; a kind without such a score adds nothing.
     """
-    rows = found.select((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("out"), F.explode("spans").alias("s"))
-    rows = rows.groupBy("out", *[F.col(f"s.{f}").alias(f) for f in FEATURES]).agg(
-        F.count("*").alias("n"), F.count_if("s.valid").alias("hits")
+    inside = _meets_valid("v.kind = s.kind and v.start <= s.start and s.end <= v.end")
+    labelled = F.expr(f"transform(spans, s -> struct(s, s.known or {inside} as hit))")
+    rows = found.select((F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("out"), F.explode(labelled).alias("c"))
+    rows = rows.groupBy("out", *[F.col(f"c.s.{f}").alias(f) for f in FEATURES]).agg(
+        F.count("*").alias("n"), F.count_if("c.hit").alias("hits")
     ).orderBy("out", *FEATURES).collect()
     table = np.array([tuple(map(int, r)) for r in rows], float).reshape(-1, len(FEATURES) + 3)
     out, x, n, hits = table[:, 0] == 1, table[:, 1:-2], table[:, -2], table[:, -1]
@@ -203,14 +237,15 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     found = candidates(docs).checkpoint()
     place = "s -> struct(s.kind as kind, s.start as start, s.end as end)"
     found = found.withColumn("valid", F.expr(f"array_sort(transform(filter(spans, s -> s.valid), {place}))"))
+    found = found.withColumn("blocks", F.expr(_VALID_BLOCKS))
     fitted = fit_selector(found, precision)
     if fitted is None:
         return found.select("doc_id", "valid", F.col("valid").alias("spans"))
     trees, limits = fitted
     limit = " ".join(f"when {k} then {x!r}D" for k, x in enumerate(limits) if x < np.inf)
     chosen = f"{trees.sql()} >= case s.kind {limit} end" if limit else "false"
-    free = "not exists(valid, v -> v.start < s.end and s.start < v.end)"
-    more = f"array_sort(transform(filter(spans, s -> not s.valid and {chosen} and {free}), {place}))"
+    free = f"not {_meets_valid('v.start < s.end and s.start < v.end')}"
+    more = f"array_sort(transform(filter(spans, s -> s.possible and {chosen} and {free}), {place}))"
     found = found.select("doc_id", "valid", F.expr(more).alias("more"))
     # Two patterns may select the same span.
     new = "filter(more, (s, i) -> i = 0 or s != more[i - 1])"

@@ -103,6 +103,26 @@ def test_personal_data(spark):
         assert set(got[i]["valid"]) <= set(got[i]["spans"])
 
 
+def test_personal_data_beyond_the_strict_patterns(spark):
+    # Made-up addresses and numbers.
+    def card(sep):
+        digits = "4" + "".join(random.choices("0123456789", k=14))
+        digits = next(digits + c for c in "0123456789" if any(k == 2 for k, *_ in plain.personal_data(digits + c)))
+        return sep.join(digits[k : k + 4] for k in range(0, 16, 4))
+
+    texts = [f"call +1 (286) 555-{random.randrange(1000, 9999)} or pay {card(' ')} from 10.20.30.{i % 250} to a{i}@b.org" for i in range(300)]
+    texts += [f"ask {card('.')} for it" for _ in range(30)]
+    odd = {
+        "so (803) 555-5351 it is": [(3, 3, 17)], f"so {card('.')} it is": [(2, 3, 22)],
+        "so ann [at] example [dot] org": [(0, 3, 29)], "so 4111.1111.1111.1112 it is": [], "so 300.400.500.600 it is": [],
+        "so he (at) home. Then": [],
+    }
+    df = spark.createDataFrame(list(enumerate([*texts, *odd])), "doc_id long, text string")
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(df).collect()}
+    assert {text: got[i] for i, text in enumerate(odd, len(texts))} == odd
+    assert all(got[i] == plain.personal_data(text) for i, text in enumerate(texts[:300]))
+
+
 def test_boosted_trees_agree_with_their_sql(spark):
     import numpy as np
 
