@@ -74,23 +74,28 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     canonical and refresh links of the pages, and connected components of
     these ties are aliases of each other.  A page is blocked if a rule blocks
     one of its aliases and none is allowed by a rule; without such an alias it
-    is allowed.  Missing URLs and html are no error: such a page has an empty
+    is allowed.  The target of a link counts whether or not it is a page of
+    the table itself.  Missing URLs and html are no error: such a page has an empty
     host and path, no rule and no alias, and is allowed.
     """
     host, path = host_and_path(F.col("url"))
     own = pages.select("page_id", host.alias("host"), path.alias("path"), page_links(F.col("html")).alias("links"))
     own = own.withColumn("alias", F.when(F.col("host") != "", alias_key(F.col("host"), F.col("path")))).checkpoint()
     host, path = host_and_path(F.col("link"))
-    ties = own.select("alias", F.explode("links").alias("link")).select(F.col("alias").alias("a"), alias_key(host, path).alias("b"))
-    groups = connected_components(ties).toDF("alias", "root")
+    links = own.select("alias", F.explode("links").alias("link")).where("alias is not null").select(
+        F.col("alias").alias("a"), host.alias("host"), path.alias("path"), alias_key(host, path).alias("b")
+    )
+    groups = connected_components(links.select("a", "b")).toDF("alias", "root")
 
-    judged = match_rules(own.drop("links"), rules).join(groups, "alias", "left")
+    targets = links.select("host", "path", F.col("b").alias("alias"), F.lit(False).alias("is_page")).distinct()
+    addresses = own.drop("links").withColumn("is_page", F.lit(True)).unionByName(targets, allowMissingColumns=True)
+    judged = match_rules(addresses, rules).join(groups, "alias", "left")
     judged = judged.withColumn("alias_of", F.coalesce("root", "alias"))
     ruled = judged.where("explicit is not null and alias_of is not null").groupBy("alias_of").agg(
         (F.count_if(F.col("explicit") == "allow") == 0).alias("blocked")
     )
     verdict = F.coalesce("explicit", F.when(F.col("blocked"), "block").otherwise("allow"))
-    return judged.join(ruled, "alias_of", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_of")
+    return judged.where("is_page").join(ruled, "alias_of", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_of")
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,6 +223,17 @@ def test_urls(spark):
     }
 
 
+def test_urls_whose_links_lead_out_of_the_table(spark):
+    link = '<link rel="canonical" href="https://{}">'
+    pages = [
+        (1, "http://x.org/a", link.format("a.net/es/1")), (2, "http://y.org/a", link.format("a.net/es/2") + link.format("b.com/")),
+        (3, "http://z.org/a", link.format("w.org/a")), (4, "http://m.z.org/a.html", None), (5, None, link.format("w.net/es/")),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = urls.judge_pages(df, spark.createDataFrame(urls.RULES, "host string, path string, verdict string")).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in rows) == [(1, "block"), (2, "allow"), (3, "allow"), (4, "allow"), (5, "allow")]
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = by_id(graph.connected_components(spark.createDataFrame(edges, "a long, b long")), "*")
