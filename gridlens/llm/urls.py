@@ -35,12 +35,34 @@ def alias_key(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), path)
 
 
-def page_links(html: Column) -> Column:
-    """The addresses that a page names as its own: canonical links, and refreshes to another page."""
+def resolve(link: Column, url: Column) -> Column:
+    """The address that a link on the page `url` leads to; null for links that lead to no page, such as mailto:.
+
+    The query and the fragment of a relative link are left out.
+    """
+    site = F.regexp_extract(url, "^[^/?#]*://[^/?#]*", 0)
+    own, path = F.regexp_extract(url, "^[^/?#]*://[^/?#]*([^?#]*)", 1), F.regexp_extract(link, "^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own, "^/(.*/)?", 1))
+    path = F.when(path == "", own).when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(folder, path))
+    # A last . or .. names a folder.
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    parts = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return (
+        F.when(F.rlike(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*://")), link)
+        .when((link == "") | F.rlike(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")) | (site == ""), None)
+        .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(site, "^[^:]*:", 0), link))
+        .otherwise(F.concat(site, F.array_join(parts, "/")))
+    )
+
+
+def page_links(html: Column, url: Column) -> Column:
+    """The addresses that the page `url` names as its own: canonical links, and refreshes to another page."""
     tags = F.regexp_extract_all(html, F.lit(r"""(?i)<(?:link|meta)\s[^>]*(?:canonical|refresh)[^>]*>"""), F.lit(0))
-    named = F.transform(tags, lambda tag: F.regexp_extract(tag, r"""(?i)(?:href\s*=\s*["']?|url\s*=\s*)([^"'\s>]+)""", 1))
+    named = F.transform(tags, lambda tag: F.regexp_extract(tag, r"""(?i)(?:href|url)\s*=\s*["']?\s*([^"'\s>]+)""", 1))
     marked = F.contains(F.lower(html), F.lit("canonical")) | F.contains(F.lower(html), F.lit("refresh"))
-    return F.filter(F.when(marked, named), lambda link: F.contains(link, F.lit("://")))
+    return F.filter(F.transform(F.when(marked, named), lambda link: resolve(link, url)), lambda link: link.isNotNull())
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,7 +101,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host and path, no rule and no alias, and is allowed.
     """
     host, path = host_and_path(F.col("url"))
-    own = pages.select("page_id", host.alias("host"), path.alias("path"), page_links(F.col("html")).alias("links"))
+    own = pages.select("page_id", host.alias("host"), path.alias("path"), page_links(F.col("html"), F.col("url")).alias("links"))
     own = own.withColumn("alias", F.when(F.col("host") != "", alias_key(F.col("host"), F.col("path")))).checkpoint()
     host, path = host_and_path(F.col("link"))
     links = own.select("alias", F.explode("links").alias("link")).where("alias is not null").select(

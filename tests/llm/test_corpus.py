@@ -234,6 +234,30 @@ def test_urls_whose_links_lead_out_of_the_table(spark):
     assert sorted((r["page_id"], r["verdict"]) for r in rows) == [(1, "block"), (2, "allow"), (3, "allow"), (4, "allow"), (5, "allow")]
 
 
+def test_links_of_pages(spark):
+    page, canonical = "https://A.net/es/b/c.html?q=/x/", '<link rel="canonical" href="{}">'
+    cases = [
+        (page, canonical.format(link), want) for link, want in {
+            "/es/1": "https://A.net/es/1", "//b.net/fr/?x": "https://b.net/fr/?x", "d?u=http://e.org": "https://A.net/es/b/d",
+            "../d/./e": "https://A.net/es/d/e", "../../../..": "https://A.net/", "..": "https://A.net/es/", "?q=2": "https://A.net/es/b/c.html",
+            "http://c.org/a": "http://c.org/a", "mailto:a@b.org": None, "": None, " /f ": "https://A.net/f",
+        }.items()
+    ]
+    cases += [
+        (page, """<meta http-equiv="refresh" content="0; url='http://d.org/1'">""", "http://d.org/1"),
+        (page, """<META content='5;URL="/g"' http-equiv=refresh>""", "https://A.net/g"), ("http://e.org", canonical.format("h"), "http://e.org/h"),
+        (None, canonical.format("/h"), None), ("e.org/a", canonical.format("/h"), None), (page, '<a href="/i">', None),
+    ]
+    df = spark.createDataFrame([(i, *case[:2]) for i, case in enumerate(cases)], "i int, url string, html string")
+    got = by_id(df, "i", urls.page_links(F.col("html"), F.col("url")))
+    assert [got[i][0] or [] for i in range(len(cases))] == [[want] if want else [] for *_, want in cases]
+
+    pages = [(1, "http://a.net/es/1", None), (2, "http://x.a.net/en/", canonical.format("//a.net/es/1")), (3, "http://a.net/b/c", canonical.format("../es/1"))]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = urls.judge_pages(df, spark.createDataFrame(urls.RULES, "host string, path string, verdict string"))
+    assert by_id(rows, "page_id", "verdict") == {1: ("block",), 2: ("block",), 3: ("block",)}
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = by_id(graph.connected_components(spark.createDataFrame(edges, "a long, b long")), "*")
