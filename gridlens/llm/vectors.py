@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,35 +95,15 @@ def compare_parts(group: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     })
 
 
-def close_vectors(table: DataFrame, vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) of every row of `table` (vec_id and a vector column).
+def linked_vectors(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The rows of compare_parts for all of `distinct` (vector, first_id, copies), different vectors of length `size`.
 
-    Vectors are linked if their cosine in double precision is at least
-    `threshold`; n_links counts the other rows linked directly, component_id
-    is the smallest vec_id that links reach, kept marks the row that has it.
-    Equal vectors become one first.  Vectors are then cut into slices along
-    the first principal axis, as wide as two linked vectors can be apart, so
-    that only a slice and the next one have to meet; slices are dealt out in
-    parts, and one task compares two parts (see close_pairs).
-
-    Vectors that are null, zero, of another length than most, or hold null or
-    non-finite numbers are linked with nothing and kept, as is a row without
-    vec_id.  Rows that share a vec_id are judged by their own vectors.  Other
-    columns are ignored.
+    Vectors are cut into slices along the first principal axis, as wide as two
+    linked vectors can be apart, so that only a slice and the next one have to
+    meet; slices are dealt out in parts, and one task compares two parts (see
+    close_pairs).
     """
-    ensure_checkpoint_dir(table.sparkSession)
-    v = F.col(vector)
-    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, v).alias("vector"))
-    usable = rows.where("vec_id is not null and vector is not null")
-    common = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if common is None:
-        return rows.select("vec_id", *alone)
-
-    usable = usable.where(F.size("vector") == common["size"])
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
-    axes = principal_axes(distinct, common["size"])
+    axes = principal_axes(distinct, size)
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + 1e-6
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
@@ -151,7 +132,32 @@ def close_vectors(table: DataFrame, vector: str = "embedding", threshold: float
 
     met = parts.select("first_id", "copies", "vector", F.explode(F.concat(meets(0), meets(1), meets(-1))).alias("m"))
     met = met.select("first_id", "copies", "vector", "m.*").groupBy("slice", "step", "low", "high")
-    found = met.applyInArrow(lambda t: compare_parts(t, axes, threshold), "a long, b long, n long").checkpoint()
+    return met.applyInArrow(lambda t: compare_parts(t, axes, threshold), "a long, b long, n long")
+
+
+def close_vectors(table: DataFrame, vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) of every row of `table` (vec_id and a vector column).
+
+    Vectors are linked if their cosine in double precision is at least
+    `threshold`; n_links counts the other rows linked directly, component_id
+    is the smallest vec_id that links reach, kept marks the row that has it.
+    Equal vectors become one first.  The vectors of each length are then
+    compared with each other (see linked_vectors).
+
+    Vectors that are null, zero, or hold null or non-finite numbers are linked
+    with nothing and kept, as is a row without vec_id.  Rows that share a
+    vec_id are judged by their own vectors.  Other columns are ignored.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    v = F.col(vector)
+    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
+    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, v).alias("vector"))
+    usable = rows.where("vec_id is not null and vector is not null")
+    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    sizes = {r["size"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("size")).count().collect()}
+    links_of = [linked_vectors(distinct.where(F.size("vector") == n), n, threshold) for n in sorted(sizes) if sizes[n] > 1]
+    none = distinct.where("false").select(F.col("first_id").alias("a"), F.col("first_id").alias("b"), F.col("copies").alias("n"))
+    found = reduce(DataFrame.union, links_of, none).checkpoint()
 
     links = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("links"))
     whole = connected_components(found.where("b is not null").select("a", "b")).toDF("first_id", "component")

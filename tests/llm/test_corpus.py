@@ -148,6 +148,22 @@ def test_close_vectors(spark, monkeypatch):
     assert vectors.close_vectors(df.where("false")).count() == 0
 
 
+def test_close_vectors_of_several_lengths(spark):
+    rows, base = [], {n: [random.gauss(0, 1) for _ in range(n)] for n in (1, 3, 8, 12)}
+    for n, copies in {12: 20, 8: 15, 3: 6, 1: 2}.items():
+        rows += [[x + random.gauss(0, 0.15) for x in base[n]] for _ in range(copies)]
+    rows += [base[8], base[8], base[3], base[3], [1.0] * 5, [2.0] * 6, [2.0] * 6]
+    table = list(enumerate(rows))
+    random.shuffle(table)
+    want = {}
+    for n in {len(v) for v in rows}:
+        want |= plain.close_vectors([(i, v) for i, v in table if len(v) == n])
+    df = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    assert by_id(vectors.close_vectors(df), "*") == want
+    few = [(i, v) for i, v in table if len(v) in (5, 6)]
+    assert by_id(vectors.close_vectors(df.where("size(embedding) in (5, 6)")), "*") == {i: want[i] for i, _ in few}
+
+
 def test_mixing(spark):
     sizes = [(i, s, random.randrange(50)) for i, s in enumerate(random.choices(["a", "b", None, "ü", "Z"], [70, 5, 5, 3, 1], k=600))]
     df = spark.createDataFrame([(i, s, f"t{i}", n) for i, s, n in sizes], "doc_id long, source string, text string, n int")
