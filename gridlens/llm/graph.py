@@ -36,6 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def smallest_ids(links: DataFrame, items: DataFrame) -> DataFrame:
+    """(key, component_id) of every linked item: the smallest first_id that links (a, b) between keys reach.
+
+    `items` (key, first_id) may hold several keys with one first_id.
+    """
+    whole = connected_components(links).toDF("key", "component").join(items.select("key", "first_id"), "key")
+    names = whole.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return whole.join(names, "component").select("key", "component_id")
+
+
 def _mark(links: DataFrame) -> tuple:
     """The number of links and a checksum of them, to see whether a round changed any."""
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.session import ensure_checkpoint_dir
 
-from .graph import connected_components, merge_labels
+from .graph import connected_components, merge_labels, smallest_ids
 from .words import mix, shingles
 
 #: Places of a signature, a power of two.
@@ -42,13 +42,17 @@ def signature(items: np.ndarray) -> np.ndarray:
     return least
 
 
+def set_hash(items: np.ndarray) -> bytes:
+    return hashlib.blake2b(items.tobytes(), digest_size=16).digest()
+
+
 def band_rows(threshold: float, miss: float = 1e-4) -> int:
     """The longest band with which pairs at the threshold share none with a chance below `miss`."""
     return max([1, *(r for r in range(1, PLACES) if (1 - threshold**r) ** (PLACES // r) < miss)])
 
 
 def sketches(docs: DataFrame, words: int, rows: int) -> DataFrame:
-    """(doc_id, n_shingles, shape, bands): the size, a hash and the band hashes of each text's shingle set."""
+    """(doc_id, mark, n_shingles, shape, bands): a hash of each text, and the size, a hash and the band hashes of its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,14 +66,13 @@ def sketches(docs: DataFrame, words: int, rows: int) -> DataFrame:
                 key = np.arange(len(bands), dtype=np.uint64)
                 for column in bands.T:
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
-                shape = hashlib.blake2b(items.tobytes(), digest_size=16).digest()
-                out.append((len(items), shape, key.view(np.int64)))
+                out.append((len(items), set_hash(items), key.view(np.int64)))
             n, shape, bands = zip(*out) if out else ((), (), ())
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(shape, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "shape", "bands"])
+            columns = [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(shape, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "n_shingles", "shape", "bands"])
 
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(sketch, "doc_id long, n_shingles long, shape binary, bands array<long>")
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
+    return slim.mapInArrow(sketch, "doc_id long, mark long, n_shingles long, shape binary, bands array<long>")
 
 
 def common_items(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -95,11 +98,14 @@ def common_items(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def linked(group: pa.Table, words: int, percent: int) -> pa.Table:
-    """A forest of the links between the texts of two parts of a group, confirmed on full shingle sets."""
-    ids = group.column("doc_id").to_numpy()
-    side = group.column("side").to_numpy()
+    """A forest of the links between the sets of two parts of a group, confirmed on full shingle sets.
+
+    Rows that only share the doc_id of a set's first text are left out: their own set differs.
+    """
     sets = [shingles(x.as_py(), words) for x in group.column("text")]
-    label = np.arange(len(ids))
+    own = [k for k, shape in enumerate(group.column("shape").to_pylist()) if set_hash(sets[k]) == shape]
+    sets, keys, side = [sets[k] for k in own], group.column("key").to_numpy()[own], group.column("side").to_numpy()[own]
+    label = np.arange(len(keys))
     one = np.flatnonzero(side <= 0)
     two = np.flatnonzero(side >= 0)
     for low in range(0, len(one), 256):
@@ -109,8 +115,42 @@ def linked(group: pa.Table, words: int, percent: int) -> pa.Table:
             size_a, size_b = np.array([len(sets[i]) for i in a]), np.array([len(sets[i]) for i in b])
             x, y = np.nonzero(100 * common >= percent * (size_a[:, None] + size_b - common))
             label = merge_labels(label, a[x], b[y])
-    up = label != np.arange(len(ids))
-    return pa.table({"a": ids[up], "b": ids[label[up]]})
+    up = label != np.arange(len(keys))
+    return pa.table({"a": keys[up], "b": keys[label[up]]})
+
+
+def judged_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of near_copies with `mark`, the hash of the text that each is about."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    sketch = sketches(docs, words, band_rows(percent / 100)).checkpoint()
+    sets = sketch.where("doc_id is not null and shape is not null").groupBy("shape").agg(
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")
+    ).withColumn("key", F.monotonically_increasing_id()).checkpoint()
+
+    bands = sets.select("key", F.explode("bands").alias("band"))
+    least = bands.groupBy("band").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    ties = bands.join(least.select("band", "b"), "band").select(F.col("key").alias("a"), "b")
+    groups = connected_components(ties).toDF("key", "group")
+
+    members = groups.join(sets.select("key", "first_id", "shape", "n"), "key")
+    parts = members.groupBy("group").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
+    members = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
+    members = texts.join(members, "first_id")
+    # A part meets every other one and itself; side tells the two apart.
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    pair = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    side = F.signum(F.col("part") - F.col("other")).cast("int").alias("side")
+    members = members.select("group", *pair, side, "key", "shape", "text")
+    links = members.groupBy("group", "low", "high").applyInArrow(lambda t: linked(t, words, percent), "a long, b long")
+
+    found = sets.select("key", "shape", "first_id").join(smallest_ids(links, sets), "key", "left")
+    found = found.select("shape", F.coalesce("component_id", "first_id").alias("component_id"))
+    out = sketch.join(found, "shape", "left").withColumn(
+        "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    )
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return out.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "mark")
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,7 +161,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     smallest doc_id that links reach, and kept marks the document that has it.
     1. Texts with equal sets become one, so groups of exact copies cost a row.
     2. SuperMinHash signatures are cut into bands; the texts that share a band
-       are tied to the smallest of them, and ties are merged into groups.
+       are tied to one of them, and ties are merged into groups.
     3. Within a group all sets are compared in full, by parts: a group with
        more shingles than PART_SHINGLES is dealt out to a task for each pair
        of its parts.  Tasks return a forest of links, never all of them.
@@ -132,36 +172,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     nor is a row without doc_id; both are kept.  Rows that share a doc_id are
     judged by their own texts.  Other columns of `docs` are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sketch = sketches(docs, words, band_rows(percent / 100)).checkpoint()
-    sets = sketch.where("doc_id is not null and shape is not null").groupBy("shape").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")
-    ).checkpoint()
-
-    bands = sets.select("first_id", F.explode("bands").alias("band"))
-    least = bands.groupBy("band").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    ties = bands.join(least.select("band", "b"), "band").select(F.col("first_id").alias("a"), "b")
-    groups = connected_components(ties).toDF("first_id", "group")
-
-    members = groups.join(sets.select("first_id", "n"), "first_id")
-    parts = members.groupBy("group").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"))
-    members = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = texts.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id")
-    # A part meets every other one and itself; side tells the two apart.
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pair = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
-    members = members.select("group", *pair, F.signum(F.col("part") - F.col("other")).cast("int").alias("side"), "doc_id", "text")
-    links = members.groupBy("group", "low", "high").applyInArrow(lambda t: linked(t, words, percent), "a long, b long")
-    whole = connected_components(links)
-
-    found = sets.join(whole, sets["first_id"] == whole["id"], "left")
-    found = found.select("shape", F.coalesce("component", "first_id").alias("component_id"))
-    out = sketch.join(found, "shape", "left").withColumn(
-        "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    )
-    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    return out.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+    return judged_texts(docs, words, percent).drop("mark")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +182,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, 80% in common.
+    """One document of each group of near copies: three-word shingles, 85% in common.
 
-    A doc_id that several rows share stays as long as one of its texts does.
+    Rows that share a doc_id stay or go by their own texts.
     """
-    gone = near_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = judged_texts(docs, words=3, percent=85).where("not kept").select(F.col("doc_id").alias("_id"), "mark").distinct()
+    return docs.join(gone, (F.col("doc_id") == F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("mark")), "left_anti")

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from gridlens.session import ensure_checkpoint_dir
 
-from .words import window_hashes, word_hashes
+from .words import joined_words, text_bytes, window_hashes, word_bounds, word_hashes
 
 #: Words of a run whose hash is a candidate for a window's minimiser.
 SEED = 8
-#: Packed strings with one minimiser that a single task may sort together.
-MOST_TOGETHER = 10_000
+#: Windows with one minimiser that a single task may sort together.
+MOST_TOGETHER = 500_000
 
 
 def sliding_least(x: np.ndarray, size: int) -> np.ndarray:
@@ -40,12 +40,12 @@ def minimiser_runs(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return least[start], start.astype(np.int32)
 
 
-def digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
-
-
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").split()
+def string_windows(packed: pa.Table | pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place within its row and the hash of every window of packed strings."""
+    hashes = [window_hashes(word_hashes(x.as_py()), window) for x in packed.column("words")]
+    n = np.array([len(x) for x in hashes], np.int64)
+    place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(np.arange(len(n)), n), place, np.concatenate([np.zeros(0, np.uint64), *hashes])
 
 
 def held_earlier(packed: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,13 +54,8 @@ def held_earlier(packed: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray,
     `packed` has all strings of its minimisers.  Sorting the windows' hashes
     brings equal windows together, the one of the smallest doc_id first.
     """
-    start, n = packed.column("start").to_numpy(), packed.column("n").to_numpy()
-    least, doc = packed.column("least").to_numpy(), packed.column("doc_id").to_numpy()
-    words = word_hashes(" ".join(packed.column("words").to_pylist()))
-    first = np.concatenate([[0], np.cumsum(n + window - 1)[:-1]])
-    row = np.repeat(np.arange(len(n)), n)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    hashes = window_hashes(words, window)[first[row] + place]
+    start, least, doc = (packed.column(c).to_numpy() for c in ("start", "least", "doc_id"))
+    row, place, hashes = string_windows(packed, window)
     order = np.lexsort((doc[row], hashes, least[row]))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(hashes[order].view(np.int64)) != 0) | (np.diff(least[row][order]) != 0)
@@ -73,6 +68,14 @@ def held_earlier(packed: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray,
     return row[low], start[row[low]] + place[low], start[row[high]] + place[high]
 
 
+def slices(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about `most` bytes each, but one row at least."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(most, batch.nbytes))
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int = MOST_TOGETHER) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_words, kept_sha256) of every document of `docs` (doc_id, text).
 
@@ -86,7 +89,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int
        minimisers, so only runs whose minimiser two documents have go on.
     3. Those travel to their minimiser's task as one packed string each, where
        sorting finds the first document of every window.  For a minimiser with
-       more than `most_together` strings the windows' hashes are aggregated
+       more than `most_together` windows their hashes are aggregated
        instead, which no single task has to hold.
     Windows are compared by a 64-bit hash together with their minimiser's.
 
@@ -98,13 +101,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n, sha, least, start = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                words = word_hashes(text)
+            for text in batch.column("text"):
+                words = word_hashes(text.as_py())
                 runs = minimiser_runs(words, window)
                 n.append(len(words))
-                sha.append(digest(split_words(text)))
+                sha.append(hashlib.sha256(joined_words(text_bytes(text.as_py()))).hexdigest())
                 least.append(runs[0])
                 start.append(runs[1])
             yield pa.RecordBatch.from_arrays([
@@ -121,27 +124,33 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int
     ends = F.concat(F.slice("start", 2, F.size("start")), F.array((F.col("n_words") - window + 1).cast("int")))
     runs = first.select("doc_id", "mark", F.explode(F.arrays_zip("least", "start", ends.alias("end"))).alias("r"))
     runs = runs.select("doc_id", "mark", "r.*")
-    shared = runs.groupBy("least").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    shared = runs.groupBy("least").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum(F.col("end") - F.col("start")).alias("n"))
     shared = shared.where("low < high").select("least", (F.col("n") > most_together).alias("many"))
     wanted = runs.join(shared, "least").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("least", "start", "end", "many")).alias("runs"))
     touched = texts.join(wanted, ["doc_id", "mark"]).select("doc_id", "mark", "text", "runs").checkpoint()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                words = split_words(text)
-                for r in runs:
-                    string = b" ".join(words[r["start"] : r["end"] + window - 1])
-                    out.append((r["least"], r["many"], doc, r["start"], r["end"] - r["start"], string))
-            for low in range(0, len(out), 5000):
-                columns = zip(*out[low : low + 5000])
-                kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) if k != pa.binary() else pa.array(c, k).cast(pa.string()) for c, k in zip(columns, kinds)],
-                    ["least", "many", "doc_id", "start", "n", "words"])
-
-    packed = touched.mapInArrow(pack, "least long, many boolean, doc_id long, start int, n int, words string")
+        def batch_of(out: list[tuple]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary())
+            columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
+            return pa.RecordBatch.from_arrays([*columns[:-1], columns[-1].cast(pa.string())], ["least", "many", "doc_id", "start", "words"])
+
+        out, size = [], 0
+        for batch in slices(batches):
+            for doc, text, runs in zip(*(batch.column(c) for c in ("doc_id", "text", "runs"))):
+                data = text_bytes(text.as_py())
+                first, last = word_bounds(data)
+                least, start, end, many = (runs.values.field(c).to_pylist() for c in ("least", "start", "end", "many"))
+                for r in zip(least, many, start, end):
+                    out.append((r[0], r[1], doc.as_py(), r[2], data[first[r[2]] : last[r[3] + window - 2]].tobytes()))
+                    size += len(out[-1][-1])
+                    if size > 4_000_000:
+                        yield batch_of(out)
+                        out, size = [], 0
+        if out:
+            yield batch_of(out)
+
+    packed = touched.mapInArrow(pack, "least long, many boolean, doc_id long, start int, words string")
 
     def found(table: pa.Table) -> pa.RecordBatch:
         row, low, high = held_earlier(table, window)
@@ -167,12 +176,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int
     hits = few.mapInArrow(sort, "doc_id long, low int, high int")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes = window_hashes(word_hashes(row["words"]), window).view(np.int64)
-                place = np.arange(row["start"], row["start"] + row["n"], dtype=np.int32)
-                same = [np.full(len(hashes), row[c]) for c in ("least", "doc_id")]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, hashes, place))], ["least", "doc_id", "hash", "low"])
+        for batch in slices(batches):
+            row, place, hashes = string_windows(batch, window)
+            columns = [batch.column(c).to_numpy()[row] for c in ("least", "doc_id", "start")]
+            columns = [*columns[:2], hashes.view(np.int64), (columns[2] + place).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["least", "doc_id", "hash", "low"])
 
     many = packed.where("many").drop("many").mapInArrow(windows, "least long, doc_id long, hash long, low int")
     owners = many.groupBy("least", "hash").agg(F.min("doc_id").alias("owner"))
@@ -180,16 +188,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int
     hits = hits.union(many).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("hits"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             removed, kept = [], []
-            for text, hits in zip(batch.column("text").to_pylist(), batch.column("hits").to_pylist()):
-                words = split_words(text)
-                change = np.zeros(len(words) + 1, np.int64)
-                np.add.at(change, [h["low"] for h in hits], 1)
-                np.add.at(change, [h["high"] + window for h in hits], -1)
-                keep = np.cumsum(change[:-1]) == 0
-                removed.append(len(words) - int(keep.sum()))
-                kept.append(b" ".join([w for w, k in zip(words, keep) if k]))
+            for text, hits in zip(batch.column("text"), batch.column("hits")):
+                data = text_bytes(text.as_py()).copy()
+                first, last = word_bounds(data)
+                change = np.zeros(len(first) + 1, np.int64)
+                np.add.at(change, hits.values.field("low").to_numpy(), 1)
+                np.add.at(change, hits.values.field("high").to_numpy() + window, -1)
+                gone = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
+                edges = np.flatnonzero(gone[1:] != gone[:-1])
+                for low, high in edges.reshape(-1, 2):
+                    data[first[low] : last[high - 1]] = 32
+                removed.append(int(gone.sum()))
+                kept.append(joined_words(data))
             sha = [hashlib.sha256(k).hexdigest() for k in kept]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("mark"), pa.array(removed, pa.int64()),

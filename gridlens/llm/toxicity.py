@@ -117,13 +117,16 @@ class ToxicityChain:
                 self.words.setdefault(row["word"], len(self.words))
 
         known = F.array(*map(F.lit, self.words)) if self.words else F.array().cast("array<string>")
-        rows = texts.select("_id", F.array_intersect("words", known).alias("words"), *ys).orderBy("_id", *ys)
+        # Folds by a hash of the id, so that no order of the labels can fall in step with them.
+        fold = F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
+        rows = texts.select(fold, F.array_intersect("words", known).alias("words"), *ys).orderBy("_id", *ys)
         x, y = np.zeros((total[0], len(self.words)), np.float32), np.zeros((total[0], len(ys)))
+        folds = np.zeros(total[0], int)
         # Row by row, so that the words themselves are never all in memory.
         for i, row in enumerate(rows.toLocalIterator()):
             x[i, [self.words[w] for w in row["words"]]] = 1
-            y[i] = row[2:]
-        self.weights, held_out = fit_chain(x, y, np.arange(len(x)) % FOLDS)
+            folds[i], y[i] = row[0], row[2:]
+        self.weights, held_out = fit_chain(x, y, folds)
         self.thresholds = [best_threshold(p, t) if t.any() else 1.1 for p, t in zip(held_out.T, y.T)]
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
@@ -138,7 +141,8 @@ class ToxicityChain:
         """`docs` with the probability p_<name> and the boolean is_<name> of each category.
 
         The whole text counts; a null text is an empty one.  Without any
-        labelled text nothing is in a category.
+        labelled text nothing is in a category.  Columns of `docs` with the
+        names of the added ones are replaced.
         """
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +153,7 @@ class ToxicityChain:
                     yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
 
         added = [f"{kind}_{name}" for name in self.names for kind in ("p", "is")]
+        docs = docs.drop(*added)
         schema = StructType(list(docs.schema.fields))
         for name in added:
             schema = schema.add(name, "double" if name.startswith("p_") else "boolean")
@@ -169,4 +174,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are not toxic."""
-    return toxicity_chain(spark, docs, data_dir).score(docs).where("not is_toxic").select(docs.columns)
+    chain = toxicity_chain(spark, docs, data_dir)
+    # Names of their own for the time being, since the documents may have a column is_toxic.
+    names = {f"c{i}": c for i, c in enumerate(docs.columns) if c != "text"}
+    scored = chain.score(docs.select("text", *[F.col(c).alias(k) for k, c in names.items()])).where("not is_toxic")
+    return scored.select("text", *[F.col(k).alias(c) for k, c in names.items()]).select(docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.session import ensure_checkpoint_dir
 
-from .graph import connected_components, merge_labels
+from .graph import merge_labels, smallest_ids
 
 #: Vectors on one side of a comparison task.
 PART_VECTORS = 8192
@@ -74,7 +74,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndar
 
 def compare_parts(group: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     """Rows (a, b, n): n vectors linked with a, or with b set a tree edge of the links' components."""
-    ids, copies, side = (group.column(c).to_numpy() for c in ("first_id", "copies", "side"))
+    ids, copies, side = (group.column(c).to_numpy() for c in ("key", "copies", "side"))
     rows = unit_rows(group.column("vector")) @ axes
     label, found = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     one, two = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
@@ -96,7 +96,7 @@ def compare_parts(group: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
 
 
 def linked_vectors(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The rows of compare_parts for all of `distinct` (vector, first_id, copies), different vectors of length `size`.
+    """The rows of compare_parts for all of `distinct` (vector, key, copies), different vectors of length `size`.
 
     Vectors are cut into slices along the first principal axis, as wide as two
     linked vectors can be apart, so that only a slice and the next one have to
@@ -114,7 +114,7 @@ def linked_vectors(distinct: DataFrame, size: int, threshold: float) -> DataFram
     # At most 2 / reach + 2 slices, whatever the number of vectors.
     n = {r["slice"]: -(-r["count"] // PART_VECTORS) for r in parts.groupBy("slice").count().collect()}
     pairs = F.create_map(*[F.lit(x) for s in n for x in (s, n[s])])
-    parts = parts.withColumn("part", F.pmod(F.xxhash64("first_id"), pairs[F.col("slice")]).cast("int"))
+    parts = parts.withColumn("part", F.pmod(F.xxhash64("key"), pairs[F.col("slice")]).cast("int"))
 
     def meets(step: int) -> Column:
         """The parts of the slice `step` farther, with the order of the two."""
@@ -130,8 +130,8 @@ def linked_vectors(distinct: DataFrame, size: int, threshold: float) -> DataFram
             F.least(F.col("slice"), F.col("slice") + step).alias("slice"), F.lit(1).alias("step"), low(p).alias("low"),
             high(p).alias("high"), F.lit(-step).alias("side")))
 
-    met = parts.select("first_id", "copies", "vector", F.explode(F.concat(meets(0), meets(1), meets(-1))).alias("m"))
-    met = met.select("first_id", "copies", "vector", "m.*").groupBy("slice", "step", "low", "high")
+    met = parts.select("key", "copies", "vector", F.explode(F.concat(meets(0), meets(1), meets(-1))).alias("m"))
+    met = met.select("key", "copies", "vector", "m.*").groupBy("slice", "step", "low", "high")
     return met.applyInArrow(lambda t: compare_parts(t, axes, threshold), "a long, b long, n long")
 
 
@@ -153,17 +153,18 @@ def close_vectors(table: DataFrame, vector: str = "embedding", threshold: float
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, v).alias("vector"))
     usable = rows.where("vec_id is not null and vector is not null")
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = distinct.withColumn("key", F.monotonically_increasing_id()).checkpoint()
     sizes = {r["size"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("size")).count().collect()}
     links_of = [linked_vectors(distinct.where(F.size("vector") == n), n, threshold) for n in sorted(sizes) if sizes[n] > 1]
-    none = distinct.where("false").select(F.col("first_id").alias("a"), F.col("first_id").alias("b"), F.col("copies").alias("n"))
+    none = distinct.where("false").select(F.col("key").alias("a"), F.col("key").alias("b"), F.col("copies").alias("n"))
     found = reduce(DataFrame.union, links_of, none).checkpoint()
 
-    links = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("links"))
-    whole = connected_components(found.where("b is not null").select("a", "b")).toDF("first_id", "component")
-    groups = distinct.join(links, "first_id", "left").join(whole, "first_id", "left").select(
+    links = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("links"))
+    whole = smallest_ids(found.where("b is not null").select("a", "b"), distinct)
+    groups = distinct.join(links, "key", "left").join(whole, "key", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id"),
+        F.coalesce("component_id", "first_id").alias("component_id"),
     )
     out = rows.join(groups, "vector", "left").withColumn("component_id", F.coalesce("component_id", "vec_id"))
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))

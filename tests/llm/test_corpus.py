@@ -72,7 +72,7 @@ def test_shared_lines(docs):
     assert by_id(got, "*") == plain.shared_lines(DOCS)
 
 
-@pytest.mark.parametrize("most_together", [10_000, 0])
+@pytest.mark.parametrize("most_together", [500_000, 0])
 def test_repeated_passages(docs, most_together):
     got = passages.drop_repeated_passages(docs, most_together=most_together)
     assert by_id(got, "doc_id", "n_words", "n_removed", "kept_sha256") == plain.repeated_passages(DOCS)
@@ -148,6 +148,13 @@ def test_close_vectors(spark, monkeypatch):
     assert vectors.close_vectors(df.where("false")).count() == 0
 
 
+def test_vectors_that_share_an_id(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.1]
+    df = spark.createDataFrame([(4, a), (4, b), (2, c), (7, a)], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in vectors.close_vectors(df).collect())
+    assert got == [(2, 1, 2, True), (4, 1, 2, False), (4, 1, 4, True), (7, 1, 4, False)]
+
+
 def test_close_vectors_of_several_lengths(spark):
     rows, base = [], {n: [random.gauss(0, 1) for _ in range(n)] for n in (1, 3, 8, 12)}
     for n, copies in {12: 20, 8: 15, 3: 6, 1: 2}.items():
@@ -218,6 +225,19 @@ def test_toxicity_on_texts_left_out(spark):
     assert none.score(df.select("doc_id", "text")).where("is_toxic").count() == 0
 
 
+def test_toxicity_when_labels_follow_the_order_of_ids(spark, tmp_path):
+    # A made-up insult marks every third text.
+    texts = [(i, " ".join(random.choices(WORDS, k=50) + ["grobble"] * (i % 3 == 0)), i % 3 == 0) for i in range(900)]
+    texts += [(1000, None, False), (1001, "", False), (1002, "w1 " * 50_000, False), (1003, texts[0][1], True), (1003, texts[0][1], True)]
+    docs = spark.createDataFrame([(i, t, "mine") for i, t, _ in texts], "doc_id long, text string, is_toxic string")
+    labels = spark.createDataFrame([(i, 1, int(toxic)) for i, _, toxic in texts[:900]], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = toxicity.stage(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r["is_toxic"] for r in kept.collect()} == {"mine"}
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _, toxic in texts if not toxic]
+    assert toxicity.stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
 def test_urls(spark):
     link = '<link rel="canonical" href="https://{}">'
     pages = [
@@ -296,7 +316,12 @@ def test_rows_without_or_with_the_same_id(spark):
     near = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_copies.near_copies(df).collect())
     assert near == [(0, 0), (0, 0), (2, 2), (4, 2), (4, 4), (4, 4)]
     staged = near_copies.stage(spark, df, "").collect()
-    assert len(staged) == 6
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in staged) == sorted((i or 0, t or "") for i, t in rows if (i, t) != (4, BASE[1]))
+    # The first of two texts with one doc_id stays when the second goes.
+    df2 = spark.createDataFrame([(4, BASE[0]), (4, BASE[1]), (2, edited(BASE[1], 1))], "doc_id long, text string")
+    near = sorted((r["doc_id"], r["component_id"]) for r in near_copies.near_copies(df2, 3, 85).collect())
+    assert near == [(2, 2), (4, 2), (4, 4)]
+    assert sorted(r["text"] for r in near_copies.stage(spark, df2, "").collect()) == sorted(t for i, t in df2.collect() if t != BASE[1])
     gone = sorted((r["doc_id"] or 0, r["n_removed"]) for r in passages.drop_repeated_passages(df).collect())
     assert gone == [(0, 0), (0, 90), (2, 0), (4, 0), (4, 0), (4, 90)]
     for out in (lines.drop_shared_lines(df), personal_data.find_personal_data(df), rules.rule_ledger(df)):
