@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.session import ensure_checkpoint_dir
 
+from .batches import slices
 from .words import joined_words, text_bytes, window_hashes, word_bounds, word_hashes
 
 #: Words of a run whose hash is a candidate for a window's minimiser.
@@ -68,14 +69,6 @@ def held_earlier(packed: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray,
     return row[low], start[row[low]] + place[low], start[row[high]] + place[high]
 
 
-def slices(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """The batches in slices with about `most` bytes each, but one row at least."""
-    for batch in batches:
-        rows = max(1, batch.num_rows * most // max(most, batch.nbytes))
-        for low in range(0, batch.num_rows, rows):
-            yield batch.slice(low, rows)
-
-
 def drop_repeated_passages(docs: DataFrame, window: int = 50, most_together: int = MOST_TOGETHER) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_words, kept_sha256) of every document of `docs` (doc_id, text).
 

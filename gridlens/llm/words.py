@@ -70,7 +70,11 @@ def joined_words(data: np.ndarray) -> bytes:
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of every word, in order; equal words have equal hashes."""
     data = text_bytes(text)
-    start, end = word_bounds(data)
+    return run_hashes(data, *word_bounds(data), lower)
+
+
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each of the runs of bytes, ascending and not overlapping, that start and end at the given places."""
     # Running sums of byte values times powers of the base, at the words' starts and ends.
     first, last = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
     back = np.zeros(len(start), np.uint64)
