@@ -36,7 +36,7 @@ def signature(items: np.ndarray) -> np.ndarray:
     step = (items >> np.uint64(20)).astype(np.int64) | 1  # odd, so that all places are visited
     for rank in range(PLACES):
         fraction = mix(items + np.uint64(0x9E3779B97F4A7C15 * (rank + 1) % 2**64)) >> np.uint64(40)
-        np.minimum.at(least, (first + step * rank) % PLACES, fraction.astype(np.uint32) | np.uint32(rank << 24))
+        np.minimum.at(least, (first + step * rank) & (PLACES - 1), fraction.astype(np.uint32) | np.uint32(rank << 24))
         if int(least.max()) >> 24 <= rank:
             break
     return least

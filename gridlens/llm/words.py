@@ -75,7 +75,11 @@ def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
 
 def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each of the runs of bytes, ascending and not overlapping, that start and end at the given places."""
-    # Running sums of byte values times powers of the base, at the words' starts and ends.
+    if len(data) <= BLOCK:
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[_LOWER[data] if lower else data] * powers(_BASE, len(data)), out=total[1:])
+        return mix((total[end] - total[start]) * powers(_BASE_INVERSE, len(data) + 1)[start])
+    # The same running sums block by block, kept at the runs' starts and ends only.
     first, last = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64)
     back = np.zeros(len(start), np.uint64)
     sofar, scale, inverse = 0, 1, 1

@@ -24,14 +24,19 @@ def made_up(n):
 
 
 def test_phrases():
-    for text in ("", "a", "aaaa", "aaaaa", "abababab", "é ü", made_up(500), "x" * 50_000):
-        assert len(fingerprints.phrases(text)) == len(plain_phrases(text))
-    assert len(fingerprints.phrases(None)) == 0
+    parser, base = fingerprints.PhraseParser(), made_up(500)
+    for text in ("", "a", "aaaa", "aaaaa", "aaaa", "abababab", "é ü", base, base[:2000] + made_up(99), base[:900], base, "x" * 50_000, None):
+        found = parser.phrases(text)
+        assert len(np.unique(found)) == len(plain_phrases(text or ""))
+        assert (found == fingerprints.PhraseParser().phrases(text)).all()
 
 
 def test_a_full_dictionary_starts_anew(monkeypatch):
-    monkeypatch.setattr(fingerprints, "DICTIONARY", 3)
-    assert len(fingerprints.phrases("abc" * 5)) == 3
+    monkeypatch.setattr(fingerprints, "DICTIONARY", 6)
+    parser, base = fingerprints.PhraseParser(), made_up(50)
+    assert len(set(parser.phrases("abcabc" * 5))) == len({"a", "b", "c", "ab"})
+    for text in (base, base[:150] + "x", base[:151], base):
+        assert (parser.phrases(text) == fingerprints.PhraseParser().phrases(text)).all()
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
