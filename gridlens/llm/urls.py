@@ -25,20 +25,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def alias_key(host: Column, path: Column) -> Column:
-    """One text for the addresses that sites redirect to each other.
+def alias_key(url: Column) -> Column:
+    """One text for the addresses that sites redirect to each other; null for a URL without a host.
 
-    These are the mobile and www forms of a host, http and https, any query or
+    These are the mobile and www forms of a host, http and https, any
     fragment, and a path with or without its last slash, .html or index page.
+    Addresses with different queries are different pages.
     """
+    host, path = host_and_path(url)
     path = F.regexp_replace(path, r"(/index)?(\.html?)?/?$", "")
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), path)
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), path, query))
 
 
 def resolve(link: Column, url: Column) -> Column:
     """The address that a link on the page `url` leads to; null for links that lead to no page, such as mailto:.
 
-    The query and the fragment of a relative link are left out.
+    The fragment of a relative link is left out.
     """
     site = F.regexp_extract(url, "^[^/?#]*://[^/?#]*", 0)
     own, path = F.regexp_extract(url, "^[^/?#]*://[^/?#]*([^?#]*)", 1), F.regexp_extract(link, "^[^?#]*", 0)
@@ -53,7 +56,7 @@ def resolve(link: Column, url: Column) -> Column:
         F.when(F.rlike(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*://")), link)
         .when((link == "") | F.rlike(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")) | (site == ""), None)
         .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(site, "^[^:]*:", 0), link))
-        .otherwise(F.concat(site, F.array_join(parts, "/")))
+        .otherwise(F.concat(site, F.array_join(parts, "/"), F.regexp_extract(link, r"^[^?#]*(\?[^#]*)", 1)))
     )
 
 
@@ -101,11 +104,12 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     host and path, no rule and no alias, and is allowed.
     """
     host, path = host_and_path(F.col("url"))
-    own = pages.select("page_id", host.alias("host"), path.alias("path"), page_links(F.col("html"), F.col("url")).alias("links"))
-    own = own.withColumn("alias", F.when(F.col("host") != "", alias_key(F.col("host"), F.col("path")))).checkpoint()
+    own = pages.select("page_id", host.alias("host"), path.alias("path"), alias_key(F.col("url")).alias("alias"),
+                       page_links(F.col("html"), F.col("url")).alias("links"))
+    own = own.checkpoint()
     host, path = host_and_path(F.col("link"))
     links = own.select("alias", F.explode("links").alias("link")).where("alias is not null").select(
-        F.col("alias").alias("a"), host.alias("host"), path.alias("path"), alias_key(host, path).alias("b")
+        F.col("alias").alias("a"), host.alias("host"), path.alias("path"), alias_key(F.col("link")).alias("b")
     )
     groups = connected_components(links.select("a", "b")).toDF("alias", "root")
 
@@ -120,7 +124,11 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return judged.where("is_page").join(ruled, "alias_of", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "alias_of")
 
 
+def rules_table(spark: SparkSession) -> DataFrame:
+    """RULES as a table (host, path, verdict)."""
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, RULES))} AS rules (host, path, verdict)")
+
+
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of RULES, or of its aliases, for every page."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
-    return judge_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), rules)
+    return judge_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), rules_table(spark))

@@ -247,7 +247,7 @@ def test_urls(spark):
         (11, "http://a.net/fr/", None), (11, "http://a.net/fr/", None),
     ]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    rules_table = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
+    rules_table = urls.rules_table(spark)
     rows = urls.judge_pages(df, rules_table).collect()
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows}
     assert len(rows) == len(pages)
@@ -266,16 +266,53 @@ def test_urls_whose_links_lead_out_of_the_table(spark):
         (3, "http://z.org/a", link.format("w.org/a")), (4, "http://m.z.org/a.html", None), (5, None, link.format("w.net/es/")),
     ]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    rows = urls.judge_pages(df, spark.createDataFrame(urls.RULES, "host string, path string, verdict string")).collect()
+    rows = urls.judge_pages(df, urls.rules_table(spark)).collect()
     assert sorted((r["page_id"], r["verdict"]) for r in rows) == [(1, "block"), (2, "allow"), (3, "allow"), (4, "allow"), (5, "allow")]
 
 
+def test_urls_against_a_plain_version(spark):
+    """Random pages whose addresses, queries and links often name the same page."""
+    hosts = ["a.net", "www.a.net", "m.b.org", "b.org", "c.org", "shop.example.com", "www.example.com", "d.com", "e.org"]
+    addresses = [f"http{s}://{h}{p}{q}" for s in ("", "s") for h in hosts for p in ("/en/1", "/es/1.html", "/es/1/", "/x/index.html", "/x") for q in ("", "?id=1", "?id=2#top")]
+    pages = [(i, random.choice(addresses), random.choice([None, random.choice(addresses)])) for i in range(60)]
+
+    def split(url):
+        rest = url.split("://", 1)[1].split("#")[0]
+        address, _, query = rest.partition("?")
+        host, _, path = address.partition("/")
+        return host.lower(), "/" + path, query
+
+    def key(url):
+        host, path, query = split(url)
+        for start in ("www.", "m."):
+            host = host.removeprefix(start)
+        path = path.removesuffix("/").removesuffix(".html").removesuffix("/index")
+        return host, path, query
+
+    def explicit(url):
+        host, path, _ = split(url)
+        fits = [(len(h + p), v) for h, p, v in urls.RULES if ("." + host).endswith("." + h) and path.startswith(p)]
+        return max(fits)[1] if fits else None
+
+    keys = sorted({key(u) for _, *both in pages for u in both if u})
+    name = plain.components(keys, [(key(url), key(link)) for _, url, link in pages if link])
+    ruled = {}
+    for u in {u for _, *both in pages for u in both if u}:
+        ruled.setdefault(name[key(u)], set()).add(explicit(u))
+    want = {i: explicit(u) or ("block" if ruled[name[key(u)]] - {None} == {"block"} else "allow") for i, u, _ in pages}
+    rows = [(i, url, link and f'<link rel="canonical" href="{link}">') for i, url, link in pages]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_pages(df, urls.rules_table(spark)).collect()}
+    assert got == want and set(want.values()) == {"allow", "block"}
+    assert urls.judge_pages(df.where("false"), urls.rules_table(spark)).count() == 0
+
+
 def test_links_of_pages(spark):
     page, canonical = "https://A.net/es/b/c.html?q=/x/", '<link rel="canonical" href="{}">'
     cases = [
         (page, canonical.format(link), want) for link, want in {
-            "/es/1": "https://A.net/es/1", "//b.net/fr/?x": "https://b.net/fr/?x", "d?u=http://e.org": "https://A.net/es/b/d",
-            "../d/./e": "https://A.net/es/d/e", "../../../..": "https://A.net/", "..": "https://A.net/es/", "?q=2": "https://A.net/es/b/c.html",
+            "/es/1": "https://A.net/es/1", "//b.net/fr/?x": "https://b.net/fr/?x", "d?u=http://e.org": "https://A.net/es/b/d?u=http://e.org",
+            "../d/./e": "https://A.net/es/d/e", "../../../..": "https://A.net/", "..": "https://A.net/es/", "?q=2": "https://A.net/es/b/c.html?q=2",
             "http://c.org/a": "http://c.org/a", "mailto:a@b.org": None, "": None, " /f ": "https://A.net/f",
         }.items()
     ]
@@ -290,7 +327,7 @@ def test_links_of_pages(spark):
 
     pages = [(1, "http://a.net/es/1", None), (2, "http://x.a.net/en/", canonical.format("//a.net/es/1")), (3, "http://a.net/b/c", canonical.format("../es/1"))]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
-    rows = urls.judge_pages(df, spark.createDataFrame(urls.RULES, "host string, path string, verdict string"))
+    rows = urls.judge_pages(df, urls.rules_table(spark))
     assert by_id(rows, "page_id", "verdict") == {1: ("block",), 2: ("block",), 3: ("block",)}
 
 
