@@ -54,10 +54,10 @@ def restrict_to_slots(fact: DataFrame, slots: DataFrame, t: Tables, key) -> Data
 
     One filter holds all ranges, so no row can be read twice.  It may let
     other slots through; the join with the calendar decides.  The ranges are
-    looked up once per set of tables, under ``key``.
+    looked up once per calendar and ``key``.
     """
     within = F.lit(False)
-    for lo, hi in t.memo(("slots", key), lambda: slot_ranges(slots)):
+    for lo, hi in t.known("hour_slots", ("ranges", key), lambda: slot_ranges(slots)):
         within |= F.col("slot_id").between(lo, hi)
     return fact.where(within)
 

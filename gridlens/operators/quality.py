@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_concurrently
-from ..sources.tables import Tables
+from ..sources.tables import Tables, open_table
 
 # Fields a row must have for each input table to be of use.
 REQUIRED = {
@@ -41,7 +41,7 @@ def quality_counts(t: Tables, required: dict[str, list[str]] = REQUIRED) -> Data
     """
     counts = {}
     for name, cols in required.items():
-        raw = t.spark.read.parquet(f"{t.data_dir.rstrip('/')}/{name}.parquet")
+        raw = open_table(t.spark, t.data_dir, name)
         missing = [c for c in cols if c not in raw.columns]
         if missing:
             raise InputError(f"table {name} lacks required columns {missing}")

@@ -8,7 +8,10 @@ broadcast is left to Spark, which knows the sizes in bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import islice
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +41,49 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "extract_lines": {"line_id": "bigint", "file_name": "string", "line_no": "int", "line": "string"},
 }
 
-# Largest dimension (in rows) that is shipped to every task as a broadcast.
+#: Tables with more files are looked at anew each time, since listing them would take longer.
+MOST_FILES = 200
+# What is known of a path's files: (path, what) -> (their names, sizes and times, value).
+_known: dict[tuple[str, Any], tuple[tuple, Any]] = {}
+
+
+def files_of(spark: SparkSession, path: str) -> tuple | None:
+    """Name, size and modification time of every file under ``path``; None if there are more than MOST_FILES."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(folder, True)
+    found = []
+    while listed.hasNext():
+        if len(found) == MOST_FILES:
+            return None
+        f = listed.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def known_of_files(spark: SparkSession, path: str, what: Any, find: Callable[[], Any]) -> Any:
+    """``find()``, or what it found before if no file under ``path`` has changed since.
+
+    So planning a query over unchanged files starts no Spark job, and files
+    replaced in place are noticed.
+    """
+    files = files_of(spark, path)
+    before = _known.get((path, what))
+    if files and before and before[0] == files:
+        return before[1]
+    value = find()
+    if files:
+        _known[path, what] = (files, value)
+        while len(_known) > 10_000:
+            del _known[next(islice(_known, 1))]
+    return value
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as it is stored."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = known_of_files(spark, path, "schema", lambda: spark.read.parquet(path).schema)
+    return spark.read.schema(schema).parquet(path)
+
 
 def typed(df: DataFrame, schema: dict[str, str]) -> DataFrame:
     """Project ``df`` to ``schema``, casting columns stored with another type."""
@@ -53,7 +98,7 @@ def typed(df: DataFrame, schema: dict[str, str]) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, cast to its declared types; a missing column is an error that names it."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = open_table(spark, data_dir, name)
     missing = sorted(set(SCHEMAS[name]) - set(df.columns))
     if missing:
         raise ValueError(f"table {name} lacks {', '.join(missing)}")
@@ -81,6 +126,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def known(self, name: str, what: Any, find: Callable[[], Any]) -> Any:
+        """``find()`` about the table ``name``, remembered as long as its files stay the same."""
+        if not self.data_dir:
+            return self.memo((name, what), find)
+        return known_of_files(self.spark, f"{self.data_dir.rstrip('/')}/{name}.parquet", what, find)
+
     def memo(self, key, compute):
         """Value of ``compute()`` kept for the life of this object."""
         if key not in self._cache:

@@ -7,6 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.operators import balance as B
+from gridlens.operators import curtailment as C
 from gridlens.operators import extracts as E
 from gridlens.params import ReportParams
 from gridlens.sources import jdbc
@@ -23,18 +25,33 @@ def test_missing_column_is_named(spark, tmp_path):
 def test_a_calendar_replaced_in_place_loses_no_row(spark, sf001, tmp_path):
     p = ReportParams()
     for name in ("generation", "plants", "hour_slots"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     want = E.extract_generation(load_tables(spark, str(tmp_path)), p).count()
     slots = load_tables(spark, sf001).hour_slots
     kept = slots.where("year < 2025").toPandas()
     kept.to_parquet(tmp_path / "hour_slots.parquet", coerce_timestamps="us")
     spark.catalog.refreshByPath(str(tmp_path / "hour_slots.parquet"))
     assert 0 < E.extract_generation(load_tables(spark, str(tmp_path)), p).count() < want
-    shutil.copy(os.path.join(sf001, "hour_slots.parquet"), tmp_path / "hour_slots.parquet")
+    shutil.copyfile(os.path.join(sf001, "hour_slots.parquet"), tmp_path / "hour_slots.parquet")
     spark.catalog.refreshByPath(str(tmp_path / "hour_slots.parquet"))
     assert E.extract_generation(load_tables(spark, str(tmp_path)), p).count() == want
 
 
+def test_planning_over_known_files_starts_no_job(spark, sf001):
+    p, tracker = ReportParams(), spark.sparkContext.statusTracker()
+    for build in (C.total_curtailment, B.energy_balance):
+        build(load_tables(spark, sf001), p)
+    spark.sparkContext.setJobGroup("planning", "planning")
+    try:
+        for build in (C.total_curtailment, B.energy_balance):
+            build(load_tables(spark, sf001), p)._jdf.queryExecution().executedPlan()
+        assert list(tracker.getJobIdsForGroup("planning")) == []
+        assert C.total_curtailment(load_tables(spark, sf001), p).count() == 1
+        assert list(tracker.getJobIdsForGroup("planning")) != []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_slot_ranges_follow_runs_of_ids(spark):
     ids = [*range(10, 50), *range(90, 130), 1000]
     slots = spark.createDataFrame([(i,) for i in ids], "slot_id long")
