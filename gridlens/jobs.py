@@ -21,6 +21,7 @@ from .operators import revisions as V
 from .operators import typical_day as T
 from .params import ReportParams
 from .plans import report as R
+from .plans.charts import report_chart_data as report_charts
 from .session import scratch_path
 from .sources import csv_extracts as X
 from .sources import snapshots as S
@@ -357,6 +358,11 @@ def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_kpis(_t(spark, data_dir), DEFAULT)
 
 
+def report_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of every figure of the report."""
+    return report_charts(_t(spark, data_dir), DEFAULT)
+
+
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every result table of the report; rows written per dataset."""
     return R.report_tables(_t(spark, data_dir), DEFAULT, scratch_path(spark, "report"))
@@ -373,25 +379,24 @@ def csv_raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.csv_raw_audit(_t(spark, data_dir).extract_lines)
 
 
-def _rows_and_quarantine(spark: SparkSession, parsed: X.ParsedExtract, name: str) -> DataFrame:
-    """The typed rows, after the malformed lines were written to a folder under the checkpoint folder."""
-    parsed.quarantine.write.parquet(scratch_path(spark, f"quarantine-{name}"))
-    return parsed.rows
-
-
 def csv_curtailment_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the cached curtailment files."""
-    return _rows_and_quarantine(spark, X.parse_curtailment(_t(spark, data_dir).extract_lines), "curtailment")
+    """Typed rows of the cached curtailment files, stored beside the malformed records under the checkpoint folder."""
+    return X.parse_curtailment(_t(spark, data_dir).extract_lines).store(scratch_path(spark, "parsed-curtailment")).rows
 
 
 def csv_generation_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the cached generation files."""
-    return _rows_and_quarantine(spark, X.parse_generation(_t(spark, data_dir).extract_lines), "generation")
+    """Typed rows of the cached generation files, stored beside the malformed records under the checkpoint folder."""
+    return X.parse_generation(_t(spark, data_dir).extract_lines).store(scratch_path(spark, "parsed-generation")).rows
 
 
 def csv_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the cached price files."""
-    return _rows_and_quarantine(spark, X.parse_prices(_t(spark, data_dir).extract_lines), "prices")
+    """Typed rows of the cached price files, stored beside the malformed records under the checkpoint folder."""
+    return X.parse_prices(_t(spark, data_dir).extract_lines).store(scratch_path(spark, "parsed-prices")).rows
+
+
+def cached_extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly injected and curtailed energy and system price from the cached files."""
+    return X.cached_extract_summary(_t(spark, data_dir).extract_lines, scratch_path(spark, "cached-extracts"))
 
 
 def csv_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ picks) work on those small aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import in_hours, month_label
@@ -99,6 +99,11 @@ def _block_means(rows: DataFrame, keys, hours: tuple[int, int]) -> DataFrame:
     )
 
 
+def widest_first() -> list[Column]:
+    """The order in which spreads are shown: the widest first, a missing one last."""
+    return [F.desc_nulls_last("spread_abs"), F.asc("node")]
+
+
 def solar_spread(t: Tables, p: ReportParams) -> DataFrame:
     """Per node: mean price in solar hours, in other hours, their difference and
     its absolute value over the study window; a block without rows gives null."""

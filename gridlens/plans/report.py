@@ -20,6 +20,7 @@ from ..operators import typical_day as T
 from ..params import STUDY, ReportParams
 from ..sources.snapshots import export_results
 from ..sources.tables import Tables
+from .charts import report_chart_data
 
 # Headline value -> Spark type, in report order.
 KPI_VALUE_TYPES = [
@@ -191,7 +192,13 @@ def period_ordinal(t: Tables, p: ReportParams) -> DataFrame:
 
 
 def in_order(result: DataFrame) -> DataFrame:
-    """A small result as one sorted partition: by its position column, if it has one, and then from left to right."""
+    """A small result as one sorted partition.
+
+    Spreads come by their size, other results by their position column, if
+    they have one, and then from left to right.
+    """
+    if "spread_abs" in result.columns:
+        return result.repartition(1).sortWithinPartitions(*P.widest_first())
     columns = [c for c, kind in result.dtypes if not kind.startswith("map")]
     return result.repartition(1).sortWithinPartitions(*sorted(columns, key=lambda c: c != "position"))
 
@@ -218,6 +225,7 @@ def result_tables(t: Tables, p: ReportParams) -> dict[str, DataFrame]:
         "signed_profile_stack": T.signed_profile_stack(t, p),
         "profile_sufficiency": T.profile_sufficiency(t, p),
         "report_kpis": report_kpis(t, p),
+        "report_chart_data": report_chart_data(t, p),
     }
 
 

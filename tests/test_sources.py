@@ -4,11 +4,13 @@ exported results and incremental loads."""
 import collections
 import csv
 import datetime as dt
+import functools
 import io
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators import extracts as E
@@ -43,11 +45,10 @@ def _python_parse(lines, prefix, n_fields):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("kind,fields", [("curtailment", X.CURTAILMENT_FIELDS),
                                          ("generation", X.GENERATION_FIELDS), ("prices", X.PRICE_FIELDS)])
-@pytest.mark.parametrize("block", [2, X.BLOCK_LINES])
-def test_parse_matches_python_csv(spark, data_root, scale, kind, fields, block):
+def test_parse_matches_python_csv(spark, data_root, scale, kind, fields):
     lines = load_tables(spark, os.path.join(data_root, scale)).extract_lines
     prefix = X.PREFIXES[kind]
-    parsed = X.parse_extract(lines, fields, prefix, block_lines=block)
+    parsed = X.parse_extract(lines, fields, prefix)
     want_good, want_bad = _python_parse(lines.collect(), prefix, len(fields))
     got = sorted((r.file_name, r.v) for r in
                  parsed.rows.select("file_name", F.col(fields[0][0]).cast("string").alias("v")).collect())
@@ -73,7 +74,7 @@ def test_parse_odd_records(spark):
     ]
     lines = spark.createDataFrame([(i, "vertimientos_1.csv", i + 1, l) for i, l in enumerate(rows)],
                                   "line_id long, file_name string, line_no int, line string")
-    parsed = X.parse_extract(lines, X.CURTAILMENT_FIELDS, "vertimientos", block_lines=3)
+    parsed = X.parse_extract(lines, X.CURTAILMENT_FIELDS, "vertimientos")
     got = {r.id_central: (r.nombre_central, r.vertimiento) for r in parsed.rows.collect()}
     assert got == {1: ("A", 1.5), 2: ("PFV Uno\r\nB", None), 3: ("C", None), 5: ('E "q"', 2.5)}
     bad = parsed.quarantine.collect()
@@ -88,11 +89,63 @@ def test_a_stray_quote_spoils_only_its_line(spark):
     rows += [f'"P;{i}";{i};10;SOLAR;2024-03-01;1;1;0;0;2024;3;1.5' for i in range(3000)]
     lines = spark.createDataFrame([(i, "vertimientos_1.csv", i + 1, l) for i, l in enumerate(rows)],
                                   "line_id long, file_name string, line_no int, line string")
-    parsed = X.parse_extract(lines, X.CURTAILMENT_FIELDS, "vertimientos", block_lines=500)
+    parsed = X.parse_extract(lines, X.CURTAILMENT_FIELDS, "vertimientos")
     assert parsed.rows.where("nombre_central = concat('P;', id_central)").count() == 3000
     assert [(r.line_no, r.record) for r in parsed.quarantine.collect()] == [(2, rows[1])]
 
 
+def _lines(spark, rows, name="vertimientos_1.csv"):
+    return spark.createDataFrame([(i, name, i + 1, l) for i, l in enumerate(rows)],
+                                 "line_id long, file_name string, line_no int, line string")
+
+
+def test_a_quoted_field_may_hold_whole_lines(spark):
+    # Made-up file lines: names that span lines, one of which looks like a record of its own, and pairs in a row.
+    end = ";10;SOLAR;2024-03-01;1;1;0;0;2024;3;1.5"
+    inner = "x;1" + end
+    rows = ["header", '"A', inner, "", f'B";2{end}', inner, '"C', f'D";3{end}', '"E', f'F";4{end}', '"G;5' + end, f'"H;I";6{end}']
+    parsed = X.parse_curtailment(_lines(spark, rows))
+    got = sorted((r.id_central, r.nombre_central) for r in parsed.rows.collect())
+    assert got == [(1, "x"), (2, f"A\n{inner}\n\nB"), (3, "C\nD"), (4, "E\nF"), (6, "H;I")]
+    assert [(r.line_no, r.record) for r in parsed.quarantine.collect()] == [(11, rows[10])]
+
+
+def test_values_that_only_look_like_dates_and_numbers(spark):
+    # Made-up file lines: a year as a date, a number with a type letter, and plain ones.
+    rows = ["header", "A;1;10;S;2025;1;1;0;0;2024;3;5.0d", "B;2.5;10;S;2025-03-01;1;1;0;0;2024;3;-1.5e1", "C;3;10;S;2025-13-01;1;1;0;0;x;3;Infinity"]
+    got = {r.nombre_central: (r.id_central, r.periodo, r.anio, r.vertimiento) for r in X.parse_curtailment(_lines(spark, rows)).rows.collect()}
+    assert got == {"A": (1, None, 2024, None), "B": (None, dt.date(2025, 3, 1), 2024, -15.0), "C": (3, None, None, None)}
+
+
+def test_a_stored_parse_has_the_same_rows_and_quarantine(spark, sf001, tmp_path):
+    lines, bad = load_tables(spark, sf001).extract_lines, 0
+    for kind, parse in (("c", X.parse_curtailment), ("g", X.parse_generation), ("p", X.parse_prices)):
+        parsed = parse(lines)
+        stored = parsed.store(str(tmp_path / kind))
+        for part in ("rows", "quarantine"):
+            want, got = getattr(parsed, part), getattr(stored, part)
+            assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        bad += stored.quarantine.count()
+    assert bad > 0
+
+
+def test_monthly_figures_of_cached_files(spark, tmp_path):
+    # Made-up file lines: a month for each single figure, batteries in two spellings, values that don't parse, a short record.
+    curtailed = ["header", "A;1;1;S;2024-03-01;1;1;0;0;2024;3;1.5", "A;1;1;S;2024-03-01;1;1;0;0;2024;3;1.5", "B;1;1;S;2024-03-01;1;1;0;0;2024;3;1,5",
+                 "C;1;1;S;2024-04-01;1;1;0;0;2024;4;NaN", "D;1;1;S;2024-05-01;1;1;0;0;;5;7", "short;1"]
+    energy = ["header", "1;1;1;2024-01-31 23:00:00;2023;9;10;Solares;-", "2;1;1;2024-01-01 00:00:00;2023;9;5;Bess;-",
+              "3;1;1;2024-03-01 00:00:00;2023;9;2;BESS;-", "4;1;1;2024-03-01 00:00:00;2023;9;4;;-", "5;1;1;;2024;6;4;Solares;-"]
+    prices = ["header", "2024-02-01 00:00:00;N1;10", "2024-02-01 01:00:00;N1;20", "2024-02-01 00:00:00;N2;30", "2024-02-01 00:00:00;n1;NaN"]
+    files = [_lines(spark, curtailed), _lines(spark, energy[:4], "gx_real_1.csv"), _lines(spark, ["header", *energy[4:]], "gx_real_2.csv"),
+             _lines(spark, prices, "cmg_1.csv")]
+    lines = functools.reduce(DataFrame.union, files)
+    got = X.cached_extract_summary(lines, str(tmp_path / "parsed"))
+    assert got.columns == ["month", "injected", "curtailed", "price"]
+    assert sorted(map(tuple, got.collect())) == [("2024-01", 10, None, None), ("2024-02", None, None, 22.5), ("2024-03", 6, 3, None)]
+    bad = spark.read.parquet(str(tmp_path / "parsed" / "curtailment")).where("set_aside = 'true'").collect()
+    assert [(r.file_name, r.line_no, r.field_count) for r in bad] == [("vertimientos_1.csv", 7, 2)]
+
+
 def test_price_lines_have_no_quote_rule(spark):
     rows = ["header", '2024-03-01 00:00:00;"A;1.5', "2024-03-01 01:00:00;B;2", "2024-03-01 01:00:00;B;x;2"]
     lines = spark.createDataFrame([(i, "cmg_1.csv", i + 1, l) for i, l in enumerate(rows)],
