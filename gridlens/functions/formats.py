@@ -20,13 +20,32 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Whole numbers from here on are not written out.
+_LIMIT = 2.0**103
+
+
+def _whole_number(size: Column) -> Column:
+    """A whole double below _LIMIT, not negative, as an exact decimal; a cast would use its shortest form."""
+    high = F.floor(size / F.lit(2.0**40))
+    low = (size - high.cast("double") * F.lit(2.0**40)).cast("long")
+    return high.cast("decimal(25,0)") * F.lit(2**40).cast("decimal(13,0)") + low
+
+
+def _finite(v: Column) -> Column:
+    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < _LIMIT)
+
+
 def format_integer(x, missing: str = MISSING) -> Column:
-    """Round half to even and write with '.' between thousands; never '-0'."""
-    v = _c(x).cast("double")
-    r = F.rint(v).cast("long")
-    text = F.translate(F.format_number(r, 0), ",", ".")
-    ok = v.isNotNull() & ~F.isnan(v)
-    return F.when(ok, text).otherwise(F.lit(missing))
+    """Round half to even and write with '.' between thousands; never '-0'.
+
+    Infinite values and those from 2**103 on read as missing.
+    """
+    r = F.rint(_c(x).cast("double"))
+    size = F.when(F.abs(r) < _LIMIT, F.abs(r)).otherwise(0.0)
+    small = size < 2.0**62
+    text = F.when(small, F.format_number(F.when(small, size).otherwise(0.0).cast("long"), 0)).otherwise(F.format_number(_whole_number(size), 0))
+    text = F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("")), F.translate(text, ",", "."))
+    return F.when(_finite(r), text).otherwise(F.lit(missing))
 
 
 def _exact_scaled_round(v: Column, scale: float) -> Column:
@@ -49,18 +68,15 @@ def format_decimal(x, places: int = 2, sep: str = ",", missing: str = MISSING) -
     """Fixed ``places`` decimals, no grouping, decimal separator ``sep``.
 
     Negative values, including those rounding to zero, keep their '-' sign.
+    Infinite values and those from 2**103 on read as missing.
     """
     v = _c(x).cast("double")
     scale = 10 ** places
-    size = F.abs(v)
-    # The part below 2 is rounded; the rest is an even whole number, converted
-    # in two exact steps since a cast would use the double's shortest form.
-    rest = F.when(size < 2.0**103, size % 2).otherwise(F.lit(0.0))
-    even = size - rest
-    high = F.floor(even / F.lit(2.0**40))
-    low = (even - high.cast("double") * F.lit(2.0**40)).cast("long")
+    size = F.when(F.abs(v) < _LIMIT, F.abs(v)).otherwise(0.0)
+    # The part below 2 is rounded; the rest is an even whole number.
+    rest = size % 2
     cents = _exact_scaled_round(rest, float(scale)).cast("long")
-    whole = high.cast("decimal(25,0)") * F.lit(2**40).cast("decimal(13,0)") + low + F.floor(cents / scale)
+    whole = _whole_number(size - rest) + F.floor(cents / scale)
     frac = cents % scale
     neg = F.startswith(v.cast("string"), F.lit("-"))
     body = F.concat(
@@ -69,5 +85,4 @@ def format_decimal(x, places: int = 2, sep: str = ",", missing: str = MISSING) -
         F.lpad(frac.cast("long").cast("string"), places, "0") if places else F.lit(""),
     )
     text = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
-    ok = v.isNotNull() & ~F.isnan(v)
-    return F.when(ok, text).otherwise(F.lit(missing))
+    return F.when(_finite(v), text).otherwise(F.lit(missing))

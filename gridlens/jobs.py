@@ -167,11 +167,9 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_zero_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean curtailment rows: exact zeros dropped, labels tidied.
 
-    The number of zeros dropped per window is written under the checkpoint folder.
+    They are stored under the checkpoint folder beside the number of zeros dropped per window.
     """
-    t = _t(spark, data_dir)
-    E.zero_counts(E.extract_curtailment(t, DEFAULT)).write.parquet(scratch_path(spark, "dropped-zeros"))
-    return E.drop_zero_curtailment(t, DEFAULT)
+    return E.store_clean_curtailment(_t(spark, data_dir), DEFAULT, scratch_path(spark, "clean-curtailment"))
 
 
 def curtailment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ the join itself still decides membership.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_label, quarter_label
@@ -141,17 +141,25 @@ def clean_curtailment(rows: DataFrame) -> DataFrame:
     )
 
 
-def zero_counts(rows: DataFrame) -> DataFrame:
-    """Rows removed by :func:`clean_curtailment`, per window."""
-    return rows.groupBy("window_name").agg(
-        F.count_if(F.col("curtailed").eqNullSafe(0)).alias("dropped")
-    )
-
-
 def drop_zero_curtailment(t: Tables, p: ReportParams) -> DataFrame:
     return clean_curtailment(extract_curtailment(t, p))
 
 
+def store_clean_curtailment(t: Tables, p: ReportParams, path: str) -> DataFrame:
+    """The rows of :func:`drop_zero_curtailment`, written to ``path``/rows, and how many zeros were dropped.
+
+    The zeros are counted per window while the rows are written, so the
+    extract is read once.  The counts go to ``path``/dropped (window_name, dropped).
+    """
+    zero, seen = F.col("curtailed").eqNullSafe(0), Observation()
+    counts = [F.count_if(zero & (F.col("window_name") == w)).alias(w) for w in WINDOW_NAMES]
+    clean = clean_curtailment(extract_curtailment(t, p).observe(seen, *counts))
+    clean.write.parquet(f"{path}/rows")
+    dropped = [(w, seen.get[w]) for w in WINDOW_NAMES]
+    t.spark.createDataFrame(dropped, "window_name string, dropped long").write.parquet(f"{path}/dropped")
+    return t.spark.read.schema(clean.schema).parquet(f"{path}/rows")
+
+
 def extract_prices(t: Tables, p: ReportParams) -> DataFrame:
     """Prices of the chosen nodes (exact match) in both windows.
 

@@ -9,6 +9,7 @@ from gridlens.operators import curtailment as C
 from gridlens.operators import extracts as E
 from gridlens.operators import prices as P
 from gridlens.params import ReportParams
+from gridlens.plans import report as R
 
 from table_rows import calendar_rows, make_tables
 
@@ -76,7 +77,7 @@ def test_energy_balance_without_curtailment_has_zero_share(spark):
     assert (r.injected, r.curtailed, r.share) == (40.0, 0.0, 0.0)
 
 
-def test_drop_zero_keeps_nulls_and_negatives(spark):
+def test_drop_zero_keeps_nulls_and_negatives(spark, tmp_path):
     slots = calendar_rows(D(2025, 3, 1, 12), 4)
     versions = [(1, dt.date(2025, 3, 1), D(2025, 4, 1))]
     plants = [(1, None, "Solar")]
@@ -86,8 +87,10 @@ def test_drop_zero_keeps_nulls_and_negatives(spark):
     assert [r.curtailed for r in rows] == [5.0, -1.0, None]
     assert [r.tech for r in rows] == ["solar", None, "x"]
     assert {r.plant_name for r in rows} == {"nan"}
-    dropped = E.zero_counts(E.extract_curtailment(t, ReportParams(year=2025, month=3))).first()
-    assert dropped.dropped == 1
+    stored = E.store_clean_curtailment(t, ReportParams(year=2025, month=3), str(tmp_path))
+    assert stored.orderBy("slot_id").collect() == rows
+    dropped = spark.read.parquet(str(tmp_path / "dropped")).collect()
+    assert sorted(map(tuple, dropped)) == [("comparison", 0), ("study", 1)]
 
 
 def test_extract_name_keeps_two_spaces_for_crlf(spark):
@@ -135,6 +138,48 @@ def test_top_plants_rank_raw_names_and_title_case(spark):
     assert (kpi.name, kpi.curtailed) == ("Sol-Norte Ii", 10.0)
 
 
+def test_top_plant_periods_ranks_over_all_periods(spark):
+    slots = calendar_rows(D(2025, 1, 1, 0), 6)
+    versions = [(1, dt.date(2025, 1, 1), D(2025, 2, 1)), (2, dt.date(2025, 2, 1), D(2025, 3, 1))]
+    cur = [(1, 1, 1, "SOLAR", 6.0), (1, 2, 1, "SOLAR", 1.0), (1, 3, 2, "SOLAR", 9.0), (2, 4, 1, "EOLICA", 7.0), (2, 5, 2, None, 99.0), (2, 6, 2, "EOLICA", 2.0)]
+    t = make_tables(spark, hour_slots=slots, plants=[(1, "SOL", "Solar"), (2, "VIENTO", "Eólicas")], curtail_versions=versions, curtailment=cur)
+    rows = C.top_plant_periods(t, ReportParams(year=2025, month=2, top_n=3)).orderBy("rank").collect()
+    assert [(r.rank, str(r.period)[:7], r.plant_name, r.tech, r.curtailed) for r in rows] == [
+        (1, "2025-02", "Sol", "SOLAR", 9.0), (2, "2025-01", "Sol", "SOLAR", 7.0), (3, "2025-01", "Viento", "EOLICA", 7.0)]
+
+
+def test_data_coverage(spark):
+    # Generation in two quarters of the study window; a zero and a clean curtailment row; no prices.
+    slots = calendar_rows(D(2025, 3, 31, 23), 2) + calendar_rows(D(2024, 12, 31, 5), 1, first_id=10)
+    t = make_tables(spark, hour_slots=slots, plants=[(1, "P", "Solar")], generation=[(1, 1, 1, 5.0, "-"), (2, 1, 2, None, "-"), (-3, 1, 10, 1.0, "-")],
+                    curtail_versions=[(1, dt.date(2025, 3, 1), D(2025, 4, 1))], curtailment=[(1, 1, 1, "SOLAR", 0.0), (1, 10, 1, "SOLAR", 2.0)])
+    got = {(r.extract, r.window_name): tuple(r)[2:] for r in E.data_coverage(t, ReportParams(year=2025, month=4)).collect()}
+    none = (0, None, None, [], [])
+    assert got == {
+        ("generation", "study"): (2, D(2025, 3, 31, 23), D(2025, 4, 1, 0), [2025], ["Q1", "Q2"]), ("generation", "comparison"): none,
+        ("curtailment", "study"): none, ("curtailment", "comparison"): (1, D(2024, 12, 31, 5), D(2024, 12, 31, 5), [2024], ["Q4"]),
+        ("prices", "study"): none, ("prices", "comparison"): none,
+    }
+
+
+def test_headline_values(spark):
+    # Two nodes over two months; two plants, one of them a solar park; three days of generation, the second in the middle.
+    prices = [(D(2025, 1, 5, 12), "A", 10.0), (D(2025, 1, 5, 2), "A", 30.0), (D(2025, 1, 6, 12), "A", 20.0), (D(2025, 1, 6, 2), "A", 60.0),
+              (D(2025, 2, 5, 12), "A", 90.0), (D(2025, 1, 5, 12), "B", 40.0), (D(2025, 1, 5, 2), "B", 44.0), (D(2025, 2, 5, 12), "B", 10.0)]
+    slots = calendar_rows(D(2025, 2, 1, 0), 72) + calendar_rows(D(2022, 2, 7, 0), 2, first_id=200)
+    generation = [(24 * d + h + 1, 1, 24 * d + h + 1, 100.0 + 10 * d + h, "-") for d in range(3) for h in (1, 2)] + [(99, 1, 200, 5.0, "-")]
+    cur = [(1, 1, 1, "SOLAR", 4.0), (1, 2, 1, "SOLAR", 2.5), (2, 3, 1, "HIDRO", 5.0), (2, 4, 1, "HIDRO", None)]
+    t = make_tables(spark, node_prices=prices, hour_slots=slots, plants=[(1, "PFV SOL DEL SUR", "Solar"), (2, "RIO", "Hidro")], generation=generation,
+                    curtail_versions=[(1, dt.date(2025, 2, 1), D(2025, 3, 1))], curtailment=cur)
+    got = R.report_kpi_values(t, ReportParams(year=2025, month=2, nodes=("A", "B"), node_a="A", node_b="B")).first().asDict()
+    # Monthly means: A 30 and 90, B 42 and 10, so 36 and 50 for the system.
+    assert got == {
+        "total_curtailed": 11.5, "top_plant": "Sol Del Sur", "top_plant_curtailed": 6.5, "avg_price": 43.0, "peak_month": "2025-02",
+        "peak_price": 50.0, "spread_a": 5.0, "spread_b": 19.0, "peak_day_a": dt.date(2025, 1, 6), "peak_day_b": dt.date(2025, 1, 5),
+        "widest_node": "B", "typical_report": dt.date(2025, 2, 2), "typical_baseline": dt.date(2022, 2, 7),
+    }
+
+
 @pytest.mark.parametrize("month,expected", [(6, 2), (1, 1)])
 def test_window_counts_show_empty_windows(spark, month, expected):
     # The second row falls after 00:00 of 31 January, outside a January study window.

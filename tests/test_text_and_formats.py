@@ -76,6 +76,14 @@ def test_number_formats_match_python(spark, values):
     assert _apply(spark, values, format_decimal, "double") == [py_dec(x) for x in values]
 
 
+def test_very_large_and_infinite_numbers(spark):
+    large = [9.2e18, 9.3e18, -2.0**70, 1e30, 2.0**62, -(2.0**62 - 512)]
+    assert _apply(spark, large, format_integer, "double") == [py_int(x) for x in large]
+    assert _apply(spark, large, format_decimal, "double") == [py_dec(x) for x in large]
+    beyond = [float("inf"), float("-inf"), float("nan"), 1e300]
+    assert _apply(spark, beyond, format_integer, "double") == _apply(spark, beyond, format_decimal, "double") == ["—"] * 4
+
+
 def test_clean_plant_names(spark):
     t = make_tables(spark, plants=[(1, " PFV SOL\r\nNORTE ", "Solar"), (2, None, "Solar"),
                                    (3, "o'higgins p.alto", "Hidro")])
