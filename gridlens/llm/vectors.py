@@ -14,8 +14,10 @@ from gridlens.session import ensure_checkpoint_dir
 
 from .graph import merge_labels, smallest_ids
 
-#: Vectors on one side of a comparison task.
+#: Vectors on one side of a comparison task, in tables of up to 16 times as many.
 PART_VECTORS = 8192
+#: Numbers that the vectors on one side hold at most; larger tables have larger parts up to here, so that fewer copies travel.
+PART_NUMBERS = 8_000_000
 
 
 def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -29,22 +31,30 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """The orthonormal axes along which the unit vectors reach farthest, the longest first.
 
-    Tasks send sums of outer products, size * size numbers each, whatever they read.
+    Tasks send the sums of outer products of whatever they read, `size` rows
+    of `size` numbers, and as many reach the driver.
     """
 
+    def rows_of(total: np.ndarray, first: int = 0) -> pa.RecordBatch:
+        numbers = pa.FixedSizeListArray.from_arrays(total.ravel(), total.shape[1]).cast(pa.list_(pa.float64()))
+        return pa.RecordBatch.from_arrays([pa.array(range(first, first + len(total))), numbers], ["row", "products"])
+
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
             if batch.num_rows:
                 rows = unit_rows(batch.column(0))
                 total += rows.T @ rows
-        yield pa.RecordBatch.from_arrays([pa.array(range(size * size)), pa.array(total.ravel())], ["cell", "value"])
+        yield rows_of(total)
+
+    def add(parts: pa.Table) -> pa.Table:
+        numbers = parts.column("products").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        return pa.Table.from_batches([rows_of(numbers.sum(0, keepdims=True), parts.column("row")[0].as_py())])
 
-    cells = vectors.select("vector").mapInArrow(products, "cell long, value double").groupBy("cell").agg(F.sum("value"))
-    total = np.zeros(size * size)
-    for cell, value in cells.collect():
-        total[cell] = value
-    return np.linalg.eigh(total.reshape(size, size))[1][:, ::-1]
+    shape = "row long, products array<double>"
+    sums = vectors.select("vector").mapInArrow(products, shape).groupBy("row").applyInArrow(add, shape).toArrow().sort_by("row")
+    total = sums.column("products").combine_chunks().flatten().to_numpy().reshape(size, size)
+    return np.linalg.eigh(total)[1][:, ::-1]
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +89,15 @@ def compare_parts(group: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     label, found = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     one, two = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     for low in range(0, len(one), 512):
-        a = one[low : low + 512]
-        x, y = close_pairs(rows[a], rows[two], threshold)
-        x, y = a[x], two[y]
-        x, y = x[x != y], y[x != y]
-        np.add.at(found, x, copies[y])
-        if side.any():  # two different parts meet once, a part meets itself in both orders
-            np.add.at(found, y, copies[x])
-        label = merge_labels(label, x, y)
+        for start in range(0, len(two), 8192):
+            a, b = one[low : low + 512], two[start : start + 8192]
+            x, y = close_pairs(rows[a], rows[b], threshold)
+            x, y = a[x], b[y]
+            x, y = x[x != y], y[x != y]
+            np.add.at(found, x, copies[y])
+            if side.any():  # two different parts meet once, a part meets itself in both orders
+                np.add.at(found, y, copies[x])
+            label = merge_labels(label, x, y)
     up, some = label != np.arange(len(ids)), found > 0
     return pa.table({
         "a": np.concatenate([ids[up], ids[some]]),
@@ -112,7 +123,9 @@ def linked_vectors(distinct: DataFrame, size: int, threshold: float) -> DataFram
     )
     parts = distinct.withColumn("slice", F.floor(lead / norm / reach).cast("int"))
     # At most 2 / reach + 2 slices, whatever the number of vectors.
-    n = {r["slice"]: -(-r["count"] // PART_VECTORS) for r in parts.groupBy("slice").count().collect()}
+    n = {r["slice"]: r["count"] for r in parts.groupBy("slice").count().collect()}
+    most = max(PART_VECTORS, min(sum(n.values()) // 16, PART_NUMBERS // size))
+    n = {s: -(-count // most) for s, count in n.items()}
     pairs = F.create_map(*[F.lit(x) for s in n for x in (s, n[s])])
     parts = parts.withColumn("part", F.pmod(F.xxhash64("key"), pairs[F.col("slice")]).cast("int"))
 

@@ -1,5 +1,6 @@
 """The corpus operators against plain versions, on generated tables and on rows with odd values."""
 
+import itertools
 import os
 import random
 
@@ -196,6 +197,17 @@ def test_mixing(spark):
 def test_packing(docs):
     assert packing.best_lengths({1: 5, 2: 1, 9: 1, 10: 4}, 2) == [2, 10]
     assert packing.best_lengths({4: 1}, 3) == [4]
+    for _ in range(60):
+        count, buckets = {random.randrange(1, 40): random.randrange(1, 9) for _ in range(random.randrange(1, 9))}, random.randrange(1, 5)
+
+        def padded(ends):
+            return sum(n * min(e for e in ends if e >= length) for length, n in count.items())
+
+        choices = [c for k in range(buckets) for c in itertools.combinations(sorted(count), k + 1) if c[-1] == max(count)]
+        found = packing.best_lengths(count, buckets)
+        assert len(found) <= buckets and padded(found) == min(map(padded, choices))
+    many = {k: 1 + k % 7 for k in range(1, 700)}
+    assert len(packing.best_lengths(many, 16)) == 16
     rows = packing.pack(docs, mixing.word_count(F.col("text")), max_length=100, buckets=4, batch_tokens=300).collect()
     for i, text in DOCS:
         parts = sorted((r["start"], r["n_tokens"]) for r in rows if r["doc_id"] == i)
@@ -371,4 +383,7 @@ def test_stages_keep_the_columns(spark, data_root):
     for operator in (toxicity, lines, near_copies, mixing):
         docs = operator.stage(spark, docs, folder).checkpoint()
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] and docs.count() > 100
-    assert packing.stage(spark, docs, folder).where("n_tokens > 0").count() >= docs.count()
+    packed = packing.stage(spark, docs, folder).where("n_tokens > 0")
+    assert packed.count() >= docs.count()
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    assert packed.join(texts, ["doc_id", "text_hash"], "left_anti").isEmpty()
