@@ -22,11 +22,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches made from the documents of a data folder."""
+def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The batches made from the documents of a data folder.
+
+    Each stage's result goes to a folder of its own under `out_dir`, or under
+    the checkpoint folder if none is given.  The texts that the batches name by
+    doc_id and text_hash are in that of the mixing stage.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
+        folder = name.replace(" ", "-")
+        path = f"{out_dir}/{folder}" if out_dir else scratch_path(spark, folder)
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
