@@ -182,9 +182,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: three-word shingles, 85% in common.
+    """One document of each group of near copies: five-word shingles, 80% in common.
 
     Rows that share a doc_id stay or go by their own texts.
     """
-    gone = judged_texts(docs, words=3, percent=85).where("not kept").select(F.col("doc_id").alias("_id"), "mark").distinct()
+    gone = judged_texts(docs, words=5, percent=80).where("not kept").select(F.col("doc_id").alias("_id"), "mark").distinct()
     return docs.join(gone, (F.col("doc_id") == F.col("_id")) & F.xxhash64("text").eqNullSafe(F.col("mark")), "left_anti")
