@@ -21,7 +21,7 @@ from .operators import revisions as V
 from .operators import typical_day as T
 from .params import ReportParams
 from .plans import report as R
-from .plans.charts import report_chart_data as report_charts
+from .plans.charts import store_chart_data
 from .session import scratch_path
 from .sources import csv_extracts as X
 from .sources import snapshots as S
@@ -357,8 +357,8 @@ def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every figure of the report."""
-    return report_charts(_t(spark, data_dir), DEFAULT)
+    """The points of every figure of the report, stored under the checkpoint folder."""
+    return store_chart_data(_t(spark, data_dir), DEFAULT, scratch_path(spark, "chart-data"))
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,12 +64,8 @@ def typical_day_points(profile: DataFrame) -> DataFrame:
     ])
 
 
-def report_chart_data(t: Tables, p: ReportParams) -> DataFrame:
-    """(figure, series, position, label, value, note) of every figure of the report.
-
-    position counts the points of a figure's axis from 0.  A point without a
-    value gives no row but keeps its position, so gaps stay visible.
-    """
+def points_by_figure(t: Tables, p: ReportParams) -> list[DataFrame]:
+    """The rows of :func:`report_chart_data`, one frame for each result that is drawn."""
     months = P.price_year_over_year(t, p).where("price is not null or price_prior is not null")
     months = months.withColumn("position", place_on_axis("month_key"))
     years = {"price": F.concat("node", F.lit(f" {p.year}")), "price_prior": F.concat("node", F.lit(f" {p.prior_year}"))}
@@ -77,7 +73,7 @@ def report_chart_data(t: Tables, p: ReportParams) -> DataFrame:
     balance = B.energy_balance(t, p).withColumn("position", place_on_axis("month"))
     boxes = C.curtailment_distribution(t, p).withColumn("position", place_on_axis("period"))
     top = C.top_curtailed_plants(t, p).withColumn("position", F.col("rank") - 1)
-    return reduce(DataFrame.union, [
+    return [
         chart_points(months, "prices", spanish_month(F.col("month_key") % 100), years),
         chart_points(spread.join(PL.node_labels(t), "node"), "spread", F.col("zone"), {"solar": "solar", "other": "other"}),
         chart_points(balance, "balance", F.col("month"), {"injected": "injected", "curtailed": "curtailed"}),
@@ -86,4 +82,25 @@ def report_chart_data(t: Tables, p: ReportParams) -> DataFrame:
         quarter_points(C.quarter_comparison_curtailment(t, p), "curtailment", p),
         typical_day_points(T.technology_profile(t, p)),
         chart_points(top, "top", F.replace("plant_name", F.lit("Pfv"), F.lit("")), {"curtailed": "curtailed"}),
-    ])
+    ]
+
+
+def report_chart_data(t: Tables, p: ReportParams) -> DataFrame:
+    """(figure, series, position, label, value, note) of every figure of the report.
+
+    position counts the points of a figure's axis from 0.  A point without a
+    value gives no row but keeps its position, so gaps stay visible.
+    """
+    return reduce(DataFrame.union, points_by_figure(t, p))
+
+
+def store_chart_data(t: Tables, p: ReportParams, path: str) -> DataFrame:
+    """The rows of :func:`report_chart_data`, written to ``path``.
+
+    The figures are computed one after the other, so that the driver never
+    holds the plans and broadcast tables of all of them at once.
+    """
+    points = points_by_figure(t, p)
+    for figure in points:
+        figure.write.mode("append").parquet(path)
+    return t.spark.read.schema(points[0].schema).parquet(path)

@@ -48,11 +48,11 @@ def test_points_of_hand_worked_rows(spark):
     assert "typical_baseline" not in got and "storage" not in got
 
 
-def test_points_cover_the_results(spark, data_root):
+def test_points_cover_the_results(spark, data_root, tmp_path):
     p = ReportParams()
     for scale in ("sf0.01", "odd"):
         t = load_tables(spark, os.path.join(data_root, scale))
-        points = R.report_chart_data(t, p).cache()
+        points = R.store_chart_data(t, p, str(tmp_path / scale))
         n = {r["figure"]: r["count"] for r in points.groupBy("figure").count().collect()}
         priced = P.price_year_over_year(t, p).agg(F.count("price") + F.count("price_prior")).first()[0]
         hours = {r["which"]: r["count"] for r in T.technology_profile(t, p).groupBy("which").count().collect()}
