@@ -5,11 +5,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from gridlens.session import build_session  # noqa: E402
-
-
 @pytest.fixture(scope="session")
 def spark():
+    from gridlens.session import build_session
+
     s = build_session("local[4]", shuffle_partitions=4)
     yield s
 
