@@ -13,6 +13,12 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def clock_hour(ts) -> Column:
+    """A wall-clock timestamp without its minutes and seconds, whatever the session's time zone."""
+    second = F.extract(F.lit("SECOND"), _c(ts)).cast("decimal(18,6)")
+    return _c(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(_c(ts)), second)
+
+
 def month_label(ts) -> Column:
     """'yyyy-MM' label of a timestamp or date."""
     return F.date_format(_c(ts), "yyyy-MM")

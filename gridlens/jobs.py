@@ -15,10 +15,12 @@ from .operators import balance as B
 from .operators import curtailment as C
 from .operators import extracts as E
 from .operators import places as PL
+from .operators import plant_hours as H
 from .operators import prices as P
 from .operators import quality as Q
 from .operators import revisions as V
 from .operators import typical_day as T
+from .operators.price_gaps import price_gaps as find_price_gaps
 from .params import ReportParams
 from .plans import report as R
 from .plans.charts import store_chart_data
@@ -27,6 +29,7 @@ from .sources import csv_extracts as X
 from .sources import snapshots as S
 from .sources.tables import load_tables
 from .streaming import incremental as I
+from .streaming.totals import add_to_totals
 
 DEFAULT = ReportParams()
 
@@ -142,6 +145,11 @@ def node_spread_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.node_spread_lookup(_t(spark, data_dir), DEFAULT)
 
 
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of hours without a price, per node."""
+    return find_price_gaps(_t(spark, data_dir))
+
+
 # Places.
 def node_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label and zone of every node code in the prices."""
@@ -253,6 +261,22 @@ def quarter_comparison_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.quarter_comparison_storage(_t(spark, data_dir), DEFAULT)
 
 
+# Plants hour by hour.
+def plant_hour_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injected, withdrawn and curtailed energy per plant and hour, stored under the checkpoint folder."""
+    return H.store_plant_hours(_t(spark, data_dir), scratch_path(spark, "plant-hours"))
+
+
+def market_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worth and captured price of each technology's energy per month."""
+    return H.market_value(_t(spark, data_dir), DEFAULT)
+
+
+def curtailment_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curtailed energy that a battery at each plant could have stored."""
+    return H.curtailment_storage(_t(spark, data_dir))
+
+
 # Typical day.
 def daily_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the report month's day by feature matrix."""
@@ -414,3 +438,9 @@ def incremental_generation_load(spark: SparkSession, data_dir: str) -> DataFrame
     """First incremental load of generation into a new target: every row with id above 0."""
     target = I.new_target(scratch_path(spark, "incremental"))
     return I.load_increment(_t(spark, data_dir).generation, target).rows
+
+
+def generation_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per plant after a first load of all generation into a new dataset."""
+    t = _t(spark, data_dir)
+    return add_to_totals(t.generation, t.hour_slots, scratch_path(spark, "running-totals"))

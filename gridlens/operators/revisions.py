@@ -87,6 +87,13 @@ def curtailment_reconciliation(t: Tables, p: ReportParams) -> DataFrame:
 
 
 # DuckDB text of the same results over the stored tables, used to test them.
+CURRENT_CURTAILMENT_SQL = """
+SELECT c.* FROM curtailment c JOIN curtail_versions v USING (version_id)
+WHERE NOT EXISTS (SELECT 1 FROM curtailment d JOIN curtail_versions l USING (version_id)
+  WHERE d.plant_id = c.plant_id AND d.slot_id = c.slot_id AND l.period = v.period
+    AND (l.published_at > v.published_at OR (l.published_at = v.published_at AND l.version_id > v.version_id)))
+"""
+
 CURTAILMENT_RESTATEMENT_SQL = """
 WITH r AS (SELECT c.*, v.period, v.published_at FROM curtailment c JOIN curtail_versions v USING (version_id)),
 m AS (SELECT r.*, EXISTS (SELECT 1 FROM r l WHERE l.plant_id = r.plant_id AND l.slot_id = r.slot_id

@@ -10,6 +10,8 @@ from gridlens.operators import balance as B
 from gridlens.operators import curtailment as C
 from gridlens.operators import extracts as E
 from gridlens.operators import places as PL
+from gridlens.operators import plant_hours as H
+from gridlens.operators import price_gaps as G
 from gridlens.operators import prices as P
 from gridlens.operators import quality as Q
 from gridlens.operators import revisions as V
@@ -17,6 +19,7 @@ from gridlens.operators import typical_day as T
 from gridlens.params import ReportParams, render_sql
 from gridlens.session import scratch_path
 from gridlens.sources.tables import load_tables
+from gridlens.streaming import totals as RT
 
 from oracle import assert_same
 
@@ -70,6 +73,10 @@ CASES = {
                                 V.CURTAILMENT_RESTATEMENT_SQL),
     "curtailment_reconciliation": (lambda t: V.curtailment_reconciliation(t, p),
                                    render_sql(V.CURTAILMENT_RECONCILIATION_SQL, p)),
+    "plant_hours": (lambda t: H.store_plant_hours(t, scratch_path(t.spark, "plant-hours")), H.PLANT_HOURS_SQL),
+    "price_gaps": (lambda t: G.price_gaps(t), G.PRICE_GAPS_SQL),
+    "running_totals": (lambda t: RT.add_to_totals(t.generation, t.hour_slots, scratch_path(t.spark, "totals")),
+                       RT.RUNNING_TOTALS_SQL),
     "daily_curves": (lambda t: T.daily_curves(t, p.year, p.month), T.DAILY_CURVES_SQL.format(**M)),
     "daily_matrix": (lambda t: T.daily_matrix(t, p.year, p.month), T.DAILY_MATRIX_SQL.format(**M)),
     "mean_curve": (lambda t: T.mean_curve(t, p.year, p.month), T.MEAN_CURVE_SQL.format(**M)),
