@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import balance as B
+from .operators import cached_check as CC
 from .operators import curtailment as C
 from .operators import extracts as E
 from .operators import places as PL
 from .operators import plant_hours as H
 from .operators import prices as P
 from .operators import quality as Q
+from .operators import representative_days as D
 from .operators import revisions as V
 from .operators import typical_day as T
 from .operators.price_gaps import price_gaps as find_price_gaps
@@ -323,6 +325,11 @@ def typical_day_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.typical_day_rows_by_month(_t(spark, data_dir))
 
 
+def representative_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve real days that stand for the whole history, with the days each represents."""
+    return D.representative_days(_t(spark, data_dir))
+
+
 def series_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display label of each technology and subtype."""
     return T.series_label(_t(spark, data_dir))
@@ -421,6 +428,11 @@ def cached_extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.cached_extract_summary(_t(spark, data_dir).extract_lines, scratch_path(spark, "cached-extracts"))
 
 
+def cached_generation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cached generation files match the table; ids that differ are stored under the checkpoint folder."""
+    return CC.cached_generation_check(_t(spark, data_dir), scratch_path(spark, "cached-check"))
+
+
 def csv_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six ';'-separated window snapshots; rows per snapshot."""
     return S.write_csv_snapshots(_t(spark, data_dir), DEFAULT, scratch_path(spark, "csv-snapshots"))
