@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import clock_hour
 from ..functions.text import strip_unicode
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import Tables
 from .revisions import known
 
@@ -21,14 +22,15 @@ def price_gaps(t: Tables) -> DataFrame:
     hours of a node whose numbers don't follow each other, so the missing
     hours themselves are never made into rows.
     """
+    ensure_checkpoint_dir(t.spark)
     rows = t.node_prices.select(
         F.upper(strip_unicode("node")).alias("node"), clock_hour("ts").alias("ts"), known("price").isNotNull().alias("priced")
     ).groupBy("node", "ts").agg(F.max("priced").alias("priced"))
     priced = rows.where("priced")
-    # One row for each hour of the calendar, whatever the number of prices.
+    # One row for each hour of the calendar, whatever the number of prices; kept, since every step below needs it.
     hours = t.hour_slots.select(clock_hour("ts").alias("ts")).distinct().where(
         F.col("ts").between(priced.agg(F.min("ts")).scalar(), priced.agg(F.max("ts")).scalar())
-    ).select("ts", F.row_number().over(Window.orderBy("ts")).cast("long").alias("no"))
+    ).select("ts", F.row_number().over(Window.orderBy("ts")).cast("long").alias("no")).checkpoint()
 
     # Every series ends with a mark right behind the last expected hour.
     ends = rows.select("node").distinct().withColumn("no", hours.agg(F.count("*") + 1).scalar())
