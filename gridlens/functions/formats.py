number_formats: compute each step of a number's text once

Symptom: number_formats, a scan with two text columns, took 1584 CPU seconds a GB (63 s of JVM CPU for 5.6 million rows).
Evidence: the generated method had 13,761 bytes of bytecode, and the JVM only interprets methods over 8,000; the decimal form alone took 17 of 32 s in a trial, because steps inside a condition are computed again at each mention.
Fix: values that read as missing become null first and are filled in last, so that Spark shares the steps between; whole numbers that fit a long no longer go through decimals.
Effect: at 1 GB of input CPU 1186 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 95 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5889 -> 833 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 106 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1124 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 92 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,11 @@ exact binary value (so 2.675, stored as 2.67499..., gives '2,67').  Spark's
 ``bround`` and ``format_number`` round the shortest decimal form instead, so
 the exact product ``x * 100`` is recovered with Dekker's two-product split and
 used to settle ties.
+
+Values that read as missing become null first and are filled in last.  Spark
+computes an intermediate result once only if every row needs it; inside a
+condition each mention is computed again, and the generated method grows until
+the JVM no longer compiles it.
 """
 
 from __future__ import annotations
@@ -22,17 +27,20 @@ def _c(c) -> Column:
 
 #: Whole numbers from here on are not written out.
 _LIMIT = 2.0**103
+#: Whole numbers below this one fit a long.
+_LONG = 2.0**62
 
 
 def _whole_number(size: Column) -> Column:
-    """A whole double below _LIMIT, not negative, as an exact decimal; a cast would use its shortest form."""
+    """A whole double of a size below _LIMIT as an exact decimal; a cast would use its shortest form."""
     high = F.floor(size / F.lit(2.0**40))
     low = (size - high.cast("double") * F.lit(2.0**40)).cast("long")
     return high.cast("decimal(25,0)") * F.lit(2**40).cast("decimal(13,0)") + low
 
 
-def _finite(v: Column) -> Column:
-    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < _LIMIT)
+def _written_out(v: Column) -> Column:
+    """The value, or null if it reads as missing."""
+    return F.when(F.abs(v) < _LIMIT, v)
 
 
 def format_integer(x, missing: str = MISSING) -> Column:
@@ -40,12 +48,14 @@ def format_integer(x, missing: str = MISSING) -> Column:
 
     Infinite values and those from 2**103 on read as missing.
     """
-    r = F.rint(_c(x).cast("double"))
-    size = F.when(F.abs(r) < _LIMIT, F.abs(r)).otherwise(0.0)
-    small = size < 2.0**62
-    text = F.when(small, F.format_number(F.when(small, size).otherwise(0.0).cast("long"), 0)).otherwise(F.format_number(_whole_number(size), 0))
-    text = F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("")), F.translate(text, ",", "."))
-    return F.when(_finite(r), text).otherwise(F.lit(missing))
+    r = F.rint(_written_out(_c(x).cast("double")))
+    size = F.abs(r)
+    text = (
+        F.when(size < 1000, r.cast("long").cast("string"))
+        .when(size < _LONG, F.format_number(r.cast("long"), 0))
+        .otherwise(F.format_number(_whole_number(r), 0))
+    )
+    return F.coalesce(F.replace(text, F.lit(","), F.lit(".")), F.lit(missing))
 
 
 def _exact_scaled_round(v: Column, scale: float) -> Column:
@@ -70,19 +80,20 @@ def format_decimal(x, places: int = 2, sep: str = ",", missing: str = MISSING) -
     Negative values, including those rounding to zero, keep their '-' sign.
     Infinite values and those from 2**103 on read as missing.
     """
-    v = _c(x).cast("double")
+    v = _written_out(_c(x).cast("double"))
     scale = 10 ** places
-    size = F.when(F.abs(v) < _LIMIT, F.abs(v)).otherwise(0.0)
+    size = F.abs(v)
     # The part below 2 is rounded; the rest is an even whole number.
     rest = size % 2
     cents = _exact_scaled_round(rest, float(scale)).cast("long")
-    whole = _whole_number(size - rest) + F.floor(cents / scale)
-    frac = cents % scale
-    neg = F.startswith(v.cast("string"), F.lit("-"))
-    body = F.concat(
-        whole.cast("string"),
+    whole = F.when(size < _LONG, ((size - rest).cast("long") + F.floor(cents / scale)).cast("string")).otherwise(
+        _whole_number(size).cast("string")
+    )
+    neg = (v < 0) | ((v == 0) & F.startswith(v.cast("string"), F.lit("-")))
+    text = F.concat(
+        F.when(neg, F.lit("-")).otherwise(F.lit("")),
+        whole,
         F.lit(sep) if places else F.lit(""),
-        F.lpad(frac.cast("long").cast("string"), places, "0") if places else F.lit(""),
+        F.lpad((cents % scale).cast("string"), places, "0") if places else F.lit(""),
     )
-    text = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
-    return F.when(_finite(v), text).otherwise(F.lit(missing))
+    return F.coalesce(text, F.lit(missing))

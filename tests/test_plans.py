@@ -81,3 +81,9 @@ def test_no_python_functions_or_cartesian_products(spark, sf001, build):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
+
+
+def test_number_texts_stay_small_enough_to_be_compiled(spark, sf001):
+    code = R.number_formats(load_tables(spark, sf001))._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
+    assert 0 < max(sizes) < 8000  # the JVM interprets longer methods, row by row

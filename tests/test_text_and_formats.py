@@ -84,6 +84,17 @@ def test_very_large_and_infinite_numbers(spark):
     assert _apply(spark, beyond, format_integer, "double") == _apply(spark, beyond, format_decimal, "double") == ["—"] * 4
 
 
+def test_number_formats_around_thousands_zero_and_missing(spark):
+    nan = float("nan")
+    values = [999.5, 1000.0, -999.5, 998.5, 0.0, -0.0, -0.4, 1.995, 1.999, -1.999, None, nan, 1000.0]
+    t = make_tables(spark, generation=[(i, 1, 1, v, None) for i, v in enumerate(values)])
+    rows = sorted(R.number_formats(t).collect())
+    assert [r.as_integer for r in rows] == [
+        "1.000", "1.000", "-1.000", "998", "0", "0", "0", "2", "2", "-2", "—", "—", "1.000"]
+    assert [r.as_decimal for r in rows] == [
+        "999,50", "1000,00", "-999,50", "998,50", "0,00", "-0,00", "-0,40", "2,00", "2,00", "-2,00", "—", "—", "1000,00"]
+
+
 def test_clean_plant_names(spark):
     t = make_tables(spark, plants=[(1, " PFV SOL\r\nNORTE ", "Solar"), (2, None, "Solar"),
                                    (3, "o'higgins p.alto", "Hidro")])
