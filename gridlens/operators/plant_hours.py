@@ -25,10 +25,11 @@ def _by_hour(rows: DataFrame, t: Tables) -> DataFrame:
     """Rows with the clock hour of their slot, dealt by plant and hour.
 
     Both facts are dealt alike, so that summing them and joining their sums
-    moves no row again.
+    moves no row again.  The calendar goes to the rows: it has 35,040 quarter-hours
+    a year, however many plants there are.
     """
     slots = t.hour_slots.select("slot_id", clock_hour("ts").alias("ts"))
-    return rows.join(slots, "slot_id").repartition("plant_id", "ts")
+    return rows.join(F.broadcast(slots), "slot_id").repartition("plant_id", "ts")
 
 
 def generated_hours(t: Tables) -> DataFrame:
@@ -90,7 +91,8 @@ def market_value(t: Tables, p: ReportParams) -> DataFrame:
     prices = hour_prices(t, p.nodes)
     tech = F.coalesce(lookup(strip_unicode("tech"), TECH_ALIASES), F.lit("Sin clasificar"))
     plants = t.plants.select("plant_id", tech.alias("tech"))
-    rows = plant_hours(t).join(plants, "plant_id").join(prices, "ts", "left")
+    # One price an hour, however many nodes and plants there are.
+    rows = plant_hours(t).join(plants, "plant_id").join(F.broadcast(prices), "ts", "left")
     priced = F.col("price").isNotNull()
     sums = rows.groupBy(month_label("ts").alias("month"), "tech").agg(
         *[_total(F.when(priced, F.col(c))).alias(c) for c in ("injected", "withdrawn", "curtailed")],

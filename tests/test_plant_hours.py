@@ -44,6 +44,17 @@ def test_sides_meet_without_another_exchange(spark, sf001):
     assert len(dealt) == 2 and all("REPARTITION_BY_COL" in line for line in dealt)
 
 
+def test_calendar_and_hourly_prices_go_to_the_rows(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = H.market_value(load_tables(spark, sf001), ReportParams())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Neither fact is dealt by slot, nor the plants' hours by hour, even if Spark broadcasts nothing by itself.
+    assert "hashpartitioning(slot_id" not in plan
+    assert "BroadcastHashJoin [ts#" in plan
+
+
 def test_price_captured_by_hours(spark):
     node = ReportParams().nodes[0]
     t = make_tables(
