@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import clock_hour, month_label
 from ..functions.lookups import TECH_ALIASES, lookup
 from ..functions.text import strip_unicode
 from ..params import ReportParams
-from ..sources.tables import SCHEMAS, Tables
+from ..sources.tables import Tables
 from ..sources.versions import write_version
 from .revisions import CURRENT_CURTAILMENT_SQL, known, restated_curtailment
 
@@ -32,6 +32,12 @@ def _by_hour(rows: DataFrame, t: Tables) -> DataFrame:
     return rows.join(F.broadcast(slots), "slot_id").repartition("plant_id", "ts")
 
 
+def _once(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row of those alike in plant, hour and `columns`; one sort takes less memory than the two hash tables of `distinct`."""
+    alike = Window.partitionBy("plant_id", "ts", *columns).orderBy("slot_id")
+    return rows.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") == 1)
+
+
 def generated_hours(t: Tables) -> DataFrame:
     """(plant_id, ts, injected, withdrawn) of every plant and hour with generation rows.
 
@@ -40,7 +46,7 @@ def generated_hours(t: Tables) -> DataFrame:
     """
     rows = t.generation.where(F.col("generation_id") > 0).select("plant_id", "slot_id", "energy", "subtech")
     energy = known("energy")
-    return _by_hour(rows, t).distinct().groupBy("plant_id", "ts").agg(
+    return _once(_by_hour(rows, t), "slot_id", "energy", "subtech").groupBy("plant_id", "ts").agg(
         _total(F.when(energy > 0, energy)).alias("injected"), _total(F.when(energy < 0, energy)).alias("withdrawn")
     )
 
@@ -50,8 +56,9 @@ def curtailed_hours(t: Tables) -> DataFrame:
 
     Rows alike in every column count once.
     """
-    rows = restated_curtailment(t).where(~F.col("superseded")).select(*SCHEMAS["curtailment"])
-    return _by_hour(rows, t).distinct().groupBy("plant_id", "ts").agg(_total(known("curtailed")).alias("curtailed"))
+    rows = restated_curtailment(t, _by_hour(t.curtailment, t)).where(~F.col("superseded"))
+    once = _once(rows, "slot_id", "version_id", "tech", "curtailed")
+    return once.groupBy("plant_id", "ts").agg(_total(known("curtailed")).alias("curtailed"))
 
 
 def plant_hours(t: Tables) -> DataFrame:

@@ -18,19 +18,25 @@ def known(column: str) -> Column:
     return F.nanvl(column, F.lit(None).cast("double"))
 
 
-def restated_curtailment(t: Tables) -> DataFrame:
+def restated_curtailment(t: Tables, timed: DataFrame | None = None) -> DataFrame:
     """Curtailment rows of known versions, with their period and whether a later version supersedes them.
 
     A row is superseded if a version published later (of two published at the
     same time, the one with the greater id) has a row for the same plant, slot
     and period.  A row that lacks one of the three is never superseded.
+
+    `timed` are the curtailment rows with the `ts` of their slot, which they
+    keep.  If they are dealt by plant and `ts`, they stay where they are: the one
+    or two versions a month go to them.
     """
     versions = t.curtail_versions.select("version_id", "period", "published_at")
-    rows = t.curtailment.join(versions, "version_id").withColumn("published", F.struct("published_at", "version_id"))
-    latest = F.max("published").over(Window.partitionBy("plant_id", "slot_id", "period"))
+    time = [] if timed is None else ["ts"]
+    rows = (t.curtailment if timed is None else timed).join(F.broadcast(versions), "version_id")
+    rows = rows.withColumn("published", F.struct("published_at", "version_id"))
+    latest = F.max("published").over(Window.partitionBy("plant_id", "slot_id", "period", *time))
     complete = F.col("plant_id").isNotNull() & F.col("slot_id").isNotNull() & F.col("period").isNotNull()
     return rows.withColumn("superseded", complete & (F.col("published") < latest)).select(
-        *SCHEMAS["curtailment"], "period", "superseded"
+        *SCHEMAS["curtailment"], *time, "period", "superseded"
     )
 
 

@@ -44,6 +44,31 @@ def test_sides_meet_without_another_exchange(spark, sf001):
     assert len(dealt) == 2 and all("REPARTITION_BY_COL" in line for line in dealt)
 
 
+def test_each_fact_is_dealt_once(spark, sf001):
+    plan = H.plant_hours(load_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # Revisions are looked for where a plant's hour is summed.
+    assert "Window" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_revisions_with_missing_keys_and_repeated_slots(spark):
+    may, later = VERSION[1], dt.datetime(2024, 7, 5)
+    slots = calendar_rows(NOON, 1, 15)
+    t = make_tables(
+        spark, hour_slots=[*slots, slots[0]], curtail_versions=[VERSION, (2, may, later), (3, may, later), (4, None, later),
+                                                  (5, may, later), (5, dt.date(2024, 6, 1), later)],
+        generation=[(1, None, 1, 10.0, "-"), (2, 6, 1, 1.0, None), (3, 6, 1, 1.0, None), (4, 6, 1, 1.0, "-"), (5, 6, 1, NAN, "-")],
+        curtailment=[
+            (7, 1, 1, "Solar", 1.0), (7, 1, 2, "Solar", 2.0), (7, 1, 3, "Solar", 4.0), (7, 1, 3, "Solar", 4.0),
+            (7, 2, 1, None, 8.0), (7, 2, 4, None, 16.0), (7, None, 3, "Solar", 32.0), (7, 3, None, "Solar", 64.0),
+            (None, 1, 1, "Solar", 1.0), (None, 1, 2, "Solar", 2.0), (9, 1, 5, "Solar", 3.0),
+        ],
+    )
+    # Rows without a plant replace nothing and don't meet those of the other side.
+    assert sorted((tuple(r) for r in H.plant_hours(t).collect()), key=str) == [
+        (6, NOON, 2.0, 0.0, 0.0), (7, NOON, 0.0, 0.0, 28.0), (9, NOON, 0.0, 0.0, 3.0), (None, NOON, 0.0, 0.0, 3.0), (None, NOON, 10.0, 0.0, 0.0),
+    ]
+
+
 def test_calendar_and_hourly_prices_go_to_the_rows(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
